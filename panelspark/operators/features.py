@@ -77,12 +77,18 @@ def absolute_changes(df: DataFrame, pairs=PAIRS) -> DataFrame:
     })
 
 
+def relative_change(short_sum, long_sum, short: int, long: int):
+    """(short_sum / short) / (long_sum / long); null when the long sum is 0 or
+    either is null. Equal sums (a history of at most `short` rows) give exactly
+    long / short rather than a value carrying the rounding of two divisions."""
+    ratio = F.try_divide(short_sum / F.lit(float(short)), long_sum / F.lit(float(long)))
+    return F.when(long_sum == 0, F.lit(None)).when(short_sum == long_sum, F.lit(long / short)).otherwise(ratio)
+
+
 def relative_changes(df: DataFrame, pairs=PAIRS) -> DataFrame:
-    """(short sum / short) / (long sum / long) for each pair; null when the long sum is 0."""
+    """Ratio of the short to the long average traded value for each pair."""
     return df.withColumns({
-        relative_column(s, l): F.try_divide(
-            F.col(sum_column(s)) / F.lit(float(s)), F.col(sum_column(l)) / F.lit(float(l))
-        )
+        relative_column(s, l): relative_change(F.col(sum_column(s)), F.col(sum_column(l)), s, l)
         for s, l in pairs
     })
 

@@ -5,8 +5,14 @@ symbols of a date, all rows of a table), would send the whole group to a single
 task. Here rows are range-partitioned on (group, order), numbered inside each
 range partition, and shifted by the row counts of the earlier partitions of the
 same group. The per-(group, partition) count table has at most
-`groups + partitions` rows, so it is broadcast; callers use this only for group
-keys of bounded cardinality (dates, runs, models, universes, or none).
+`groups + partitions` rows; it is broadcast after a size check, and callers use
+this only for group keys of bounded cardinality (dates, runs, models,
+universes, or none).
+
+The numbered rows are materialized with a reliable checkpoint before the counts
+are taken: range bounds come from sampling, so two evaluations of the same plan
+could cut the ranges differently. Reading one stored copy keeps the counts and
+the rows consistent, also when an executor is lost and work is retried.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.session import join_small, materialize
+
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,11 +38,11 @@ def row_positions(df: DataFrame, order: Sequence, partition_by: Sequence[str] =
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in partition_by] + [_as_col(c) for c in order]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.select(
+    tagged = materialize(ranged.select(
         "*",
         F.spark_partition_id().alias("_range_part"),
         F.monotonically_increasing_id().alias("_range_seq"),
-    )
+    ))
     blocks = tagged.groupBy(*partition_by, "_range_part").agg(
         F.min("_range_seq").alias("_block_first"), F.count(F.lit(1)).alias("_block_rows")
     )
@@ -51,6 +59,6 @@ def row_positions(df: DataFrame, order: Sequence, partition_by: Sequence[str] =
     cond = [F.col("_range_part") == F.col("_blk_part")] + [
         tagged[c].eqNullSafe(F.col(f"_grp_{i}")) for i, c in enumerate(partition_by)
     ]
-    joined = tagged.join(F.broadcast(blocks), cond)
+    joined = join_small(tagged, blocks, cond)
     position = F.col("_block_offset") + F.col("_range_seq") - F.col("_block_first")
     return joined.select(*[tagged[c] for c in df.columns], position.alias(name))
