@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators.numbering import row_positions
-from panelspark.schemas import FEATURE_TABLE, FEATURES, LABEL, NUMERIC_FEATURE_COLUMNS
+from panelspark.schemas import FEATURES, LABEL
 from panelspark.session import join_small
 
 
@@ -20,13 +20,18 @@ def _date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def impute_group_mean(df: DataFrame, columns=NUMERIC_FEATURE_COLUMNS, by: str = "Symbol",
-                      order: str = "Date") -> DataFrame:
+def _value_columns(df: DataFrame, skip=("Date", "Symbol")) -> list[str]:
+    return [c for c in df.columns if c not in skip]
+
+
+def impute_group_mean(df: DataFrame, columns=None, by: str = "Symbol", order: str = "Date") -> DataFrame:
     """Fill each null with the mean of the column's non-null values over the
     whole history of its symbol (all dates, the test period included). A column
     with no value for a symbol stays null. The mean is taken over rows sorted by
     date, so it does not depend on the incoming row order; it reuses the
-    symbol partitioning of the feature windows."""
+    symbol partitioning of the feature windows. `columns` defaults to every
+    column other than Date and Symbol (the label and the 39 features)."""
+    columns = _value_columns(df, (order, by)) if columns is None else columns
     whole = Window.partitionBy(by).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
@@ -34,13 +39,15 @@ def impute_group_mean(df: DataFrame, columns=NUMERIC_FEATURE_COLUMNS, by: str =
     return df.withColumns(filled).select(*df.columns)
 
 
-def minmax_scale(df: DataFrame, columns=FEATURES, by: str = "Date") -> DataFrame:
+def minmax_scale(df: DataFrame, columns=None, by: str = "Date") -> DataFrame:
     """(x - min) / (max - min) within each date, for each of `columns`.
 
     Null when x is null or the column is constant on that date. The per-date
     minima and maxima are a partial aggregate with one row per date; that table
     is broadcast after a size check, so the panel itself is never shuffled by
-    date and no date has to fit into one task."""
+    date and no date has to fit into one task. `columns` defaults to every
+    column after Symbol; the label is left alone."""
+    columns = _value_columns(df, (LABEL, by, "Symbol")) if columns is None else columns
     stats = df.groupBy(by).agg(
         *[F.min(c).alias(f"_min_{i}") for i, c in enumerate(columns)],
         *[F.max(c).alias(f"_max_{i}") for i, c in enumerate(columns)],
