@@ -48,7 +48,7 @@ def random_legs(market: DataFrame, n: int = 5, runs: int = 5, seed: int = 42) ->
     long, short = random_orders(seed)
     group = ("Simulation", "Date")
     return leg_returns_from(
-        long_leg(expanded, group, long, n), short_leg(expanded, group, short, n), group
+        long_leg(expanded, group, long, n), short_leg(expanded, group, short, n, with_rank=False), group
     )
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,12 +38,16 @@ def row_positions(df: DataFrame, order: Sequence, partition_by: Sequence[str] =
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in partition_by] + [_as_col(c) for c in order]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = materialize(ranged.select(
-        "*",
-        F.spark_partition_id().alias("_range_part"),
-        F.monotonically_increasing_id().alias("_range_seq"),
-    ))
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        tagged = materialize(ranged.select(
+            "*",
+            F.spark_partition_id().alias("_range_part"),
+            F.monotonically_increasing_id().alias("_range_seq"),
+        ), "numbered")
+    finally:
+        source.unpersist()
     blocks = tagged.groupBy(*partition_by, "_range_part").agg(
         F.min("_range_seq").alias("_block_first"), F.count(F.lit(1)).alias("_block_rows")
     )

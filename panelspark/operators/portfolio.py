@@ -87,12 +87,16 @@ def long_leg(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: in
     return df.withColumn("rank", rn).where(F.col("rank") <= n)
 
 
-def short_leg(df: DataFrame, group: Sequence[str], reverse_order: Sequence[Column], n: int) -> DataFrame:
+def short_leg(df: DataFrame, group: Sequence[str], reverse_order: Sequence[Column], n: int,
+              with_rank: bool = True) -> DataFrame:
     """The last n rows of each group, found as the first n of the reversed order;
-    `rank` is their 1-based position in the forward order (count - k + 1)."""
+    with `with_rank`, `rank` is their 1-based position in the forward order
+    (count - k + 1), which needs the group sizes from a partial aggregate."""
     n = _check_n(n)
     rn = F.row_number().over(Window.partitionBy(*group).orderBy(*reverse_order))
     tail = df.withColumn("_from_end", rn).where(F.col("_from_end") <= n)
+    if not with_rank:
+        return tail.drop("_from_end")
     counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
     ranked = tail.join(counts, list(group)).withColumn(
         "rank", (F.col("_rows") - F.col("_from_end") + 1).cast("int")
@@ -132,7 +136,7 @@ def leg_returns(attached: DataFrame, n: int = 5, group=("model_id", "Date"),
     """Per group, the mean log return of the long and short legs and their difference."""
     long, short = orders or score_order()
     return leg_returns_from(
-        long_leg(attached, group, long, n), short_leg(attached, group, short, n), group
+        long_leg(attached, group, long, n), short_leg(attached, group, short, n, with_rank=False), group
     )
 
 

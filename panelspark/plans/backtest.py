@@ -12,9 +12,9 @@ from panelspark.operators import portfolio as pf
 from panelspark.operators import prepare as prep
 from panelspark.operators.numbering import row_positions
 from panelspark.plans import defaults as D
-from panelspark.plans.market import market_data, panel
+from panelspark.plans.market import market_data as computed_market_data, panel
 from panelspark.schemas import LABEL, STRATEGIES
-from panelspark.session import work_dir
+from panelspark.session import materialize, work_dir
 from panelspark.sources import files
 from panelspark.sources.tables import read_table
 
@@ -29,9 +29,17 @@ def score_model_ids(spark: SparkSession, data_dir: str) -> list[str]:
     return pf.model_ids(read_table(spark, data_dir, "model_scores"))
 
 
+def market_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest's market rows, computed once and stored: every backtest reads
+    them several times (legs, counts, runs) and must not redo the feature job."""
+    return materialize(computed_market_data(spark, data_dir), "market")
+
+
 def attached(spark: SparkSession, data_dir: str, market: DataFrame | None = None) -> DataFrame:
+    """Market rows with each model's score, stored once for the two legs to read."""
     market = market_data(spark, data_dir) if market is None else market
-    return pf.attach_scores(market, scores(spark, data_dir), score_model_ids(spark, data_dir))
+    return materialize(pf.attach_scores(market, scores(spark, data_dir), score_model_ids(spark, data_dir)),
+                       "attached")
 
 
 def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +49,7 @@ def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_scores_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, row i of the market rows (Index order) meets the model's i-th
     score in (Date, Symbol) order; the shorter side is padded with nulls."""
-    market = prep.index_market_data(market_data(spark, data_dir))
+    market = prep.index_market_data(computed_market_data(spark, data_dir))
     ids = score_model_ids(spark, data_dir)
     listed = row_positions(scores(spark, data_dir), [F.col("Date").asc(), F.col("Symbol").asc()],
                            partition_by=["model_id"], name="Index")
@@ -104,7 +112,7 @@ def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_backtest(market: DataFrame, score_table: DataFrame, n: int, ids) -> tuple[DataFrame, DataFrame]:
     """Scores attached by key to the market rows -> legs -> curves -> metrics."""
-    legs = pf.leg_returns(pf.attach_scores(market, score_table, ids), n, MODEL)
+    legs = pf.leg_returns(materialize(pf.attach_scores(market, score_table, ids), "attached"), n, MODEL)
     curves = pf.equity_curves(legs)
     return curves, mt.metrics_table(curves)
 
@@ -115,7 +123,7 @@ def backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if D.STOCKS_PER_LEG < 1:
         raise ValueError("a portfolio leg needs at least one stock")
     root = work_dir(spark, "backtest")
-    files.write_market_data(prep.index_market_data(market_data(spark, data_dir)), f"{root}/market_data")
+    files.write_market_data(prep.index_market_data(computed_market_data(spark, data_dir)), f"{root}/market_data")
     stored = files.read_market_data(spark, f"{root}/market_data")
     market = prep.market_data(stored, D.BACKTEST_START)
     curves, metrics = run_backtest(market, scores(spark, data_dir), D.STOCKS_PER_LEG,

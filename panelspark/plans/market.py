@@ -11,7 +11,7 @@ from panelspark.plans import defaults as D
 from panelspark.schemas import (
     FEATURES, HORIZONS, LABEL, PAIRS, absolute_column, average_column, relative_column, sum_column,
 )
-from panelspark.session import work_dir
+from panelspark.session import materialize, work_dir
 from panelspark.sources import files
 from panelspark.sources.quotes import price_panel
 from panelspark.sources.tables import read_table
@@ -64,8 +64,14 @@ def impute_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.impute_group_mean(build_features(spark, data_dir))
 
 
+def stored_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imputed feature table, computed once and stored under the checkpoint
+    folder; scaling reads it twice (per-date bounds, then the rows)."""
+    return materialize(impute_group_mean(spark, data_dir), "imputed")
+
+
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.minmax_scale(impute_group_mean(spark, data_dir))
+    return prep.minmax_scale(stored_imputed(spark, data_dir))
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,10 +37,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/panelspark-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage with a reliable checkpoint."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute `df` once into a Parquet table under the shared checkpoint folder
+    and return a DataFrame reading it. This cuts the lineage (a lost executor
+    re-reads the table instead of recomputing the plan) at the cost of one pass;
+    an eager reliable checkpoint would evaluate the plan twice."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
