@@ -103,17 +103,22 @@ def index_symbols(panel: DataFrame) -> DataFrame:
 
     One row per symbol with its row count; numbering uses a range shuffle so
     the symbol table is never gathered into one task."""
-    counts = symbol_counts(panel)
+    return index_counts(symbol_counts(panel))
+
+
+def index_counts(counts: DataFrame) -> DataFrame:
+    """Number a (Symbol, rows) table: Symbol_idx by rows descending, then Symbol."""
     numbered = row_positions(counts, [F.col("rows").desc(), F.col("Symbol").asc()], name="_idx")
     return numbered.select("Symbol", "rows", F.col("_idx").cast("double").alias("Symbol_idx"))
 
 
-def build_features(panel: DataFrame, horizons=HORIZONS, pairs=PAIRS) -> DataFrame:
+def build_features(panel: DataFrame, horizons=HORIZONS, pairs=PAIRS, index: DataFrame | None = None) -> DataFrame:
     """The feature table: label, keys, symbol index, traded value, its trailing
-    sums and the change columns. No imputation; nulls stay."""
+    sums and the change columns. No imputation; nulls stay. `index` (Symbol,
+    Symbol_idx) defaults to numbering the symbols of `panel` itself."""
     df = currency_volume(log_returns(panel))
     df = rolling_sums(df, horizons=horizons)
     df = relative_changes(absolute_changes(df, pairs), pairs)
-    index = index_symbols(panel).select("Symbol", "Symbol_idx")
-    df = df.join(index, "Symbol", "left")
+    index = index_symbols(panel) if index is None else index
+    df = df.join(index.select("Symbol", "Symbol_idx"), "Symbol", "left")
     return df.select(LABEL, "Date", "Symbol", *feature_columns(horizons, pairs))

@@ -10,6 +10,7 @@ from panelspark.schemas import FEATURE_SCHEMA
 from panelspark.session import work_dir
 from panelspark.sources.tables import read_table
 from panelspark.streaming import ledger as lg
+from panelspark.streaming import refresh as rf
 from panelspark.streaming import scoring as sc
 
 
@@ -38,3 +39,12 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                              f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.schema("Date date, Symbol string, Score double").parquet(f"{root}/stream_scores")
+
+
+def daily_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a feature table up to date from the landed quotes as a stream and
+    return the table; it equals the feature job over all quotes seen."""
+    root = work_dir(spark, "refresh")
+    query = rf.stream_refresh(spark, landed(data_dir, "quotes"), f"{root}/state", f"{root}/checkpoint")
+    query.awaitTermination()
+    return rf.read_refreshed_features(spark, f"{root}/state")

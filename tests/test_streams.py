@@ -40,7 +40,6 @@ def test_ledger_stream_resumes_after_partial_run(spark, scratch):
     lg.start_ledger(ledger, f"{scratch}/ledger")
     paths = (f"{scratch}/landed", f"{scratch}/ledger", f"{scratch}/quarantine", f"{scratch}/ckpt")
     q = lg.stream_transactions(spark, *paths, max_files_per_trigger=1, available_now=False)
-    q.processAllAvailable() if False else None
     while q.lastProgress is None or q.lastProgress.get("batchId", -1) < 0:
         q.awaitTermination(0.5)
     q.stop()
@@ -48,3 +47,42 @@ def test_ledger_stream_resumes_after_partial_run(spark, scratch):
     q.awaitTermination()
     batch = sg.upsert_transactions(ledger, sg.to_transactions(ticks))
     assert sorted(lg.read_ledger(spark, f"{scratch}/ledger").collect()) == sorted(batch.collect())
+
+
+def _land_batches_in_order(spark, folder, target):
+    """Write each download batch of `folder`'s quotes as its own file, oldest first."""
+    from pyspark.sql import functions as F
+
+    quotes = spark.read.parquet(f"{folder}/quotes.parquet")
+    batches = [r["batch_id"] for r in quotes.groupBy("batch_id").agg(F.min("fetched_at").alias("t"))
+               .orderBy("t", "batch_id").collect()]
+    for i, b in enumerate(batches):
+        quotes.where(F.col("batch_id") == b).coalesce(1).write.parquet(f"{target}/part={i:04d}")
+    return quotes, len(batches)
+
+
+def test_feature_refresh_equals_batch_job_after_restart(spark, scratch):
+    import time
+
+    from panelspark.operators import features as feat
+    from panelspark.sources.quotes import price_panel
+    from panelspark.streaming import refresh as rf
+
+    quotes, n = _land_batches_in_order(spark, data_dir("sf0.001"), f"{scratch}/landed")
+    state, ckpt = f"{scratch}/state", f"{scratch}/ckpt"
+    q = rf.stream_refresh(spark, f"{scratch}/landed/*", state, ckpt, max_files_per_trigger=1, available_now=False)
+    deadline = time.time() + 300
+    while (q.lastProgress is None or q.lastProgress.get("batchId", -1) < 1) and time.time() < deadline:
+        time.sleep(0.5)
+    q.stop()
+    q = rf.stream_refresh(spark, f"{scratch}/landed/*", state, ckpt, max_files_per_trigger=1)
+    q.awaitTermination()
+    expected = feat.build_features(price_panel(quotes))
+    got = rf.read_refreshed_features(spark, state)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    # Seeing the last batch again changes nothing.
+    last = spark.read.parquet(f"{scratch}/landed/part={n - 1:04d}")
+    rf.refresh_batch(last, n - 1, state)
+    again = rf.read_refreshed_features(spark, state)
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
