@@ -95,21 +95,33 @@ def write_results(metrics: DataFrame, equity: DataFrame, path: str, prefix: str
     equity.write.mode("overwrite").option("header", True).csv(f"{path}/{prefix}_equity")
 
 
-def write_score_files(scores: DataFrame, path: str, order=("Date", "Symbol")) -> None:
-    """Write one headerless score per line, in `order`, as text files."""
-    (scores.orderBy(*order).select(F.col("Score").cast("string").alias("value"))
-           .na.fill("", ["value"]).write.mode("overwrite").text(path))
-
-
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+def write_score_files(scores: DataFrame, path: str, order=("Date", "Symbol"), by: tuple = ()) -> None:
+    """Write one headerless score per line, in `order`, as text files; with `by`,
+    one sub-folder per value of those columns (for example one per model)."""
+    ordered = scores.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order) if by else scores.orderBy(*order)
+    text = ordered.select(*by, F.coalesce(F.col("Score").cast("string"), F.lit("")).alias("value"))
+    writer = text.write.mode("overwrite")
+    if by:
+        writer = writer.partitionBy(*by)
+    writer.text(path)
+
+
+def read_predictions(spark: SparkSession, path: str, by: tuple = ()) -> DataFrame:
     """Read headerless score files under `path` as one Score column in file and
-    line order: file_name, line (0-based) and Score (null for an empty line)."""
+    line order: `position` counts lines from 0 across the files (in path order)
+    within each `by` group (partition folders such as model_id=...). An empty
+    line is a missing score. Each score file is read whole; files are the part
+    files of a Spark write, so none grows beyond one task's share."""
+    from panelspark.operators.numbering import row_positions
+
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), "value"
-    )
+        *by, F.col("_metadata.file_path").alias("file_path"), "value")
     lines = files.select(
-        "file_path", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), r"\r?\n")).alias("line", "text")
-    )
-    return lines.select(
-        "file_path", "line", F.expr("try_cast(nullif(trim(text), '') AS double)").alias("Score")
-    )
+        *by, "file_path",
+        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), r"\r?\n")).alias("line", "text"),
+    ).where(F.col("text").isNotNull())
+    scored = lines.select(*by, "file_path", "line",
+                          F.expr("try_cast(nullif(trim(text), '') AS double)").alias("Score"))
+    numbered = row_positions(scored, [F.col("file_path").asc(), F.col("line").asc()], partition_by=list(by),
+                             name="position")
+    return numbered.select(*by, "position", "Score", "file_path", "line")

@@ -87,3 +87,14 @@ def test_imputation_keeps_present_values(spark):
     joined = raw.alias("r").join(filled.alias("f"), ["Date", "Symbol"])
     changed = joined.where(F.col("r.Currency_Volume").isNotNull() & (F.col("r.Currency_Volume") != F.col("f.Currency_Volume")))
     assert changed.count() == 0
+
+
+def test_score_files_round_trip_in_line_order(spark, scratch):
+    scores = spark.createDataFrame(
+        [("m1", dt.date(2020, 1, 1), "B", 0.5), ("m1", dt.date(2020, 1, 1), "A", None),
+         ("m1", dt.date(2020, 1, 2), "A", -1.25), ("m2", dt.date(2020, 1, 1), "A", 3.0)],
+        "model_id string, Date date, Symbol string, Score double")
+    files.write_score_files(scores, f"{scratch}/scores", by=("model_id",))
+    back = files.read_predictions(spark, f"{scratch}/scores", by=("model_id",))
+    got = sorted((r["model_id"], r["position"], r["Score"]) for r in back.collect())
+    assert got == [("m1", 0, None), ("m1", 1, 0.5), ("m1", 2, -1.25), ("m2", 0, 3.0)]
