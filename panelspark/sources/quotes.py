@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.schemas import PRICE_FIELDS
+from panelspark.session import join_small
 
 # Vendor column for each price-table column.
 VENDOR_NAMES = {
@@ -39,13 +40,19 @@ def stack_quotes(quotes: DataFrame) -> DataFrame:
     return name_bars(quotes).where(any_price_present())
 
 
+def latest_batches(bars: DataFrame, by: str = "Symbol") -> DataFrame:
+    """One row per symbol with its latest batch_id (greatest fetched_at, ties
+    broken by the greatest batch_id); a partial aggregate, combined map-side."""
+    latest = bars.groupBy(by).agg(F.max(F.struct("fetched_at", "batch_id")).alias("_latest"))
+    return latest.select(by, F.col("_latest.batch_id").alias("batch_id"))
+
+
 def latest_batch(bars: DataFrame, by: str = "Symbol") -> DataFrame:
-    """Keep each symbol's rows of its latest batch: greatest fetched_at, ties
-    broken by the greatest batch_id. The window shuffles by symbol once; the
-    feature windows downstream reuse that partitioning."""
-    version = F.struct("fetched_at", "batch_id")
-    marked = bars.withColumn("_latest", F.max(version).over(Window.partitionBy(by)))
-    return marked.where(version == F.col("_latest")).drop("_latest")
+    """Keep each symbol's rows of its latest batch. The per-symbol table is
+    semi-joined back (broadcast after a size check), so older batches are
+    dropped before any shuffle of the bars and a symbol downloaded many times
+    does not concentrate its rows in one task."""
+    return join_small(bars, latest_batches(bars, by), [by, "batch_id"], "left_semi")
 
 
 def price_panel(quotes: DataFrame) -> DataFrame:
@@ -55,6 +62,8 @@ def price_panel(quotes: DataFrame) -> DataFrame:
 
 
 def panel_from_bars(bars: DataFrame) -> DataFrame:
-    """The price panel from already named bars (with batch_id and fetched_at)."""
+    """The price panel from named bars (with batch_id and fetched_at). Copies are
+    dropped by a partial aggregate before the shuffle, so a large group of
+    repeated rows is combined map-side."""
     kept = latest_batch(bars).where(any_price_present())
     return kept.dropDuplicates(["Symbol", "Date"]).select("Date", "Symbol", *PRICE_FIELDS)
