@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by `join_small`.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated size of a side broadcast by `join_small`.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+# Estimated in-memory width of a value, by type name, for the broadcast size check.
+_WIDTH = {"double": 8, "bigint": 8, "int": 4, "smallint": 2, "tinyint": 1, "date": 4, "timestamp": 8,
+          "timestamp_ntz": 8, "boolean": 1, "float": 4}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,11 +52,18 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row: fixed widths for numbers and dates, 32 bytes for
+    strings and other variable-width values, plus a row header."""
+    return 16 + sum(_WIDTH.get(f.dataType.simpleString(), 32) for f in df.schema.fields)
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join `big` with an aggregated `small` side, broadcasting it only when its
-    materialized row count is within `limit`; otherwise a shuffle join is used."""
-    small = materialize(small)
-    if small.count() <= limit:
+               limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Join `big` with an aggregated `small` side. The small side is stored once,
+    counted, and broadcast only when rows x estimated row width is within
+    `limit` bytes; otherwise a shuffle join is used."""
+    small = materialize(small, "small-side")
+    if small.count() * row_width(small) <= limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -30,3 +30,20 @@ def test_row_positions_match_a_window(spark, parts):
     numbered = row_positions(df, [F.col("k").asc()], partition_by=["g"], name="pos", num_partitions=parts)
     expected = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1)
     assert sorted(numbered.collect()) == sorted(expected.collect())
+
+
+def test_small_side_over_the_limit_is_not_broadcast(spark):
+    from panelspark.session import join_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(100).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan_small = join_small(big, small, "k", limit=10**9)._jdf.queryExecution().executedPlan().toString()
+        plan_big = join_small(big, small, "k", limit=10)._jdf.queryExecution().executedPlan().toString()
+        assert "Broadcast" in plan_small
+        assert "Broadcast" not in plan_big
+        assert join_small(big, small, "k", limit=10).count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
