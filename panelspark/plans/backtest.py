@@ -176,3 +176,23 @@ def volume_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         "Date", "Symbol", LABEL, F.col("Currency_Volume_5").alias("Score"))
     legs = pf.leg_returns(rows, D.STOCKS_PER_LEG, ("Date",))
     return pf.equity_curves(legs, by=())
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models ranked by the long-short Sharpe figure of their backtest, next to
+    the seeded random-pick average: model_id, rank (1 = best, ties by model_id),
+    sharpe, final_equity, random_sharpe, excess_sharpe."""
+    market = market_data(spark, data_dir)
+    _, model = run_backtest(market, scores(spark, data_dir), D.STOCKS_PER_LEG, score_model_ids(spark, data_dir))
+    _, random = rb.random_baseline(market, D.STOCKS_PER_LEG, D.RANDOM_RUNS, D.RANDOM_SEED)
+    wide = model.groupBy("model_id").agg(
+        F.max(F.when(F.col("Metrics") == "Sharpe", F.col("LongShort"))).alias("sharpe"),
+        F.max(F.when(F.col("Metrics") == "Final-Equity", F.col("LongShort"))).alias("final_equity"),
+    )
+    random_sharpe = random.where(F.col("Metrics") == "Sharpe").select(
+        F.lit(1).alias("_one"), F.col("LongShort").alias("random_sharpe"))
+    board = wide.withColumn("_one", F.lit(1)).join(F.broadcast(random_sharpe), "_one", "left").drop("_one")
+    board = board.withColumn("excess_sharpe", F.col("sharpe") - F.col("random_sharpe"))
+    ranked = row_positions(board, [F.col("sharpe").desc_nulls_last(), F.col("model_id").asc()], name="_pos")
+    return ranked.select("model_id", (F.col("_pos") + 1).alias("rank"), "sharpe", "final_equity",
+                         "random_sharpe", "excess_sharpe")

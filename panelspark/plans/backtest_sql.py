@@ -135,3 +135,15 @@ MODEL_VS_RANDOM = "WITH model_metrics AS (" + METRICS_TABLE + "),\nrandom_metric
         f"SELECT m.model_id, m.\"Metrics\", '{s}' AS strategy, m.\"{s}\" AS model, r.\"{s}\" AS random, "
         f"m.\"{s}\" - r.\"{s}\" AS excess FROM model_metrics m LEFT JOIN random_metrics r USING (\"Metrics\")"
         for s in STRATEGIES)
+
+MODEL_LEADERBOARD = "WITH model_metrics AS (" + METRICS_TABLE + "),\nrandom_metrics AS (" + RANDOM_BASELINE_JOB + """),
+board AS (
+  SELECT m.model_id,
+         max(CASE WHEN m."Metrics" = 'Sharpe' THEN m."LongShort" END) AS sharpe,
+         max(CASE WHEN m."Metrics" = 'Final-Equity' THEN m."LongShort" END) AS final_equity,
+         (SELECT "LongShort" FROM random_metrics WHERE "Metrics" = 'Sharpe') AS random_sharpe
+  FROM model_metrics m GROUP BY m.model_id
+)
+SELECT model_id, row_number() OVER (ORDER BY sharpe DESC NULLS LAST, model_id) AS rank, sharpe, final_equity,
+       random_sharpe, sharpe - random_sharpe AS excess_sharpe
+FROM board"""

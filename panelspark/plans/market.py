@@ -13,12 +13,18 @@ from panelspark.schemas import (
 )
 from panelspark.session import materialize, work_dir
 from panelspark.sources import files
-from panelspark.sources.quotes import price_panel
+from panelspark.sources.quotes import price_panel as panel_of_quotes
 from panelspark.sources.tables import read_table
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_panel(read_table(spark, data_dir, "quotes"))
+    return panel_of_quotes(read_table(spark, data_dir, "quotes"))
+
+
+def price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price panel every price query starts from: each symbol's latest
+    download batch, all-null days dropped, copies once."""
+    return panel(spark, data_dir)
 
 
 def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:

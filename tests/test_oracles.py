@@ -50,3 +50,10 @@ def test_query_matches_statement(spark, scale, name, query, sql):
     expected = duckdb_frame(folder, sql)
     keys = list(expected.columns) if name == "stack_quotes" else [k for k in KEY_ORDER if k in expected.columns]
     assert_frames_match(actual, expected, keys, rtol=1e-7, atol=1e-9)
+
+
+def test_added_queries_match_statements(spark):
+    folder = data_dir("odd")
+    for query, sql, keys in ((market.price_panel, market_sql.PRICE_PANEL, ["Date", "Symbol"]),
+                             (backtest.model_leaderboard, backtest_sql.MODEL_LEADERBOARD, ["model_id"])):
+        assert_frames_match(query(spark, folder).toPandas(), duckdb_frame(folder, sql), keys, rtol=1e-7, atol=1e-9)

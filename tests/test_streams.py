@@ -86,3 +86,32 @@ def test_feature_refresh_equals_batch_job_after_restart(spark, scratch):
     rf.refresh_batch(last, n - 1, state)
     again = rf.read_refreshed_features(spark, state)
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+
+
+def test_score_stream_restart_neither_loses_nor_repeats(spark, scratch):
+    import random
+    import time
+
+    from panelspark.operators import model as ml
+    from panelspark.schemas import FEATURE_SCHEMA, FEATURES
+    from panelspark.streaming import scoring as sc
+
+    rng = random.Random(5)
+    rows = [(rng.gauss(0, 0.01), dt.date(2019, 1, 1) + dt.timedelta(days=i // 7), f"S{i % 7}",
+             *[None if rng.random() < 0.05 else rng.random() for _ in FEATURES]) for i in range(280)]
+    frame = spark.createDataFrame(rows, FEATURE_SCHEMA)
+    ml.save_model(ml.train_model(frame), f"{scratch}/model")
+    for i in range(4):
+        frame.where(f"Date >= date '2019-01-01' + {i * 10} AND Date < date '2019-01-01' + {(i + 1) * 10}") \
+            .write.parquet(f"{scratch}/rows/part={i}")
+    args = (f"{scratch}/rows/*", f"{scratch}/model", f"{scratch}/scores", f"{scratch}/ckpt")
+    q = sc.stream_scores(spark, *args, max_files_per_trigger=1, available_now=False)
+    deadline = time.time() + 300
+    while (q.lastProgress is None or q.lastProgress.get("batchId", -1) < 0) and time.time() < deadline:
+        time.sleep(0.5)
+    q.stop()
+    sc.stream_scores(spark, *args, max_files_per_trigger=1).awaitTermination()
+    streamed = spark.read.parquet(f"{scratch}/scores")
+    batch = ml.score(ml.load_model(f"{scratch}/model"), frame)
+    assert streamed.count() == frame.count() == streamed.select("Date", "Symbol").distinct().count()
+    assert sorted(streamed.collect()) == sorted(batch.collect())
