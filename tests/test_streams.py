@@ -25,12 +25,13 @@ def test_ledger_stream_survives_restart_and_replay(spark, scratch):
     streamed = lg.read_ledger(spark, f"{scratch}/ledger")
     batch = sg.upsert_transactions(ledger, sg.to_transactions(ticks))
     assert sorted(streamed.collect()) == sorted(batch.collect())
-    # Replaying a micro-batch rewrites its own version and leaves the ledger as it was.
-    one = spark.read.parquet(f"{scratch}/landed").limit(50)
-    lg.record_batch(one, 0, f"{scratch}/ledger", f"{scratch}/quarantine")
-    assert lg.read_ledger(spark, f"{scratch}/ledger").count() >= ledger.count()
+    # Delivering everything again, and replaying that micro-batch, leaves the ledger as it was.
+    landed = spark.read.parquet(f"{scratch}/landed")
+    for _ in range(2):
+        lg.record_batch(landed, 99, f"{scratch}/ledger", f"{scratch}/quarantine")
+        assert sorted(lg.read_ledger(spark, f"{scratch}/ledger").collect()) == sorted(batch.collect())
     quarantined = lg.read_quarantine(spark, f"{scratch}/quarantine")
-    assert quarantined.count() >= 0
+    assert sorted(quarantined.collect()) == sorted(sg.quarantine_bad_ticks(ticks).collect())
 
 
 def test_ledger_stream_resumes_after_partial_run(spark, scratch):
