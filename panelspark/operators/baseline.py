@@ -66,3 +66,14 @@ def random_baseline(market: DataFrame, n: int = 5, runs: int = 5, seed: int = 42
     """All run curves and the metrics averaged over runs."""
     curves = random_equity_curves(market, n, runs, seed)
     return curves, average_metrics(metrics_table(curves, by=("Simulation",)))
+
+
+def stack_runs(results) -> DataFrame:
+    """Union of per-run tables, tagged Simulation = 1..K in the given order."""
+    tables = list(results)
+    if not tables:
+        raise ValueError("no run tables to stack")
+    out = tables[0].withColumn("Simulation", F.lit(1))
+    for i, t in enumerate(tables[1:], start=2):
+        out = out.unionByName(t.withColumn("Simulation", F.lit(i)))
+    return out

@@ -112,6 +112,11 @@ def index_counts(counts: DataFrame) -> DataFrame:
     return numbered.select("Symbol", "rows", F.col("_idx").cast("double").alias("Symbol_idx"))
 
 
+def select_features(df: DataFrame, horizons=HORIZONS, pairs=PAIRS) -> DataFrame:
+    """Drop helper and raw price columns and put the label first."""
+    return df.select(LABEL, "Date", "Symbol", *feature_columns(horizons, pairs))
+
+
 def build_features(panel: DataFrame, horizons=HORIZONS, pairs=PAIRS, index: DataFrame | None = None) -> DataFrame:
     """The feature table: label, keys, symbol index, traded value, its trailing
     sums and the change columns. No imputation; nulls stay. `index` (Symbol,
@@ -121,4 +126,4 @@ def build_features(panel: DataFrame, horizons=HORIZONS, pairs=PAIRS, index: Data
     df = relative_changes(absolute_changes(df, pairs), pairs)
     index = index_symbols(panel) if index is None else index
     df = df.join(index.select("Symbol", "Symbol_idx"), "Symbol", "left")
-    return df.select(LABEL, "Date", "Symbol", *feature_columns(horizons, pairs))
+    return select_features(df, horizons, pairs)

@@ -73,6 +73,17 @@ def attach_scores(market: DataFrame, scores: DataFrame, ids: Sequence[str] | Non
     return joined.select("model_id", "Date", "Symbol", LABEL, "Score")
 
 
+def attach_scores_by_position(indexed_market: DataFrame, listed_scores: DataFrame,
+                              ids: Sequence[str] | None = None) -> DataFrame:
+    """Pair keyless score lists with the market rows by position, per model:
+    row i of the market rows (their `Index`) meets score i of the model's list
+    (`model_id`, `Index`, `Score`); the shorter side is padded with nulls."""
+    ids = model_ids(listed_scores) if ids is None else ids
+    paired = for_each_model(indexed_market, ids).join(
+        listed_scores.select("model_id", "Index", "Score"), ["model_id", "Index"], "full_outer")
+    return paired.select("model_id", "Index", LABEL, "Date", "Symbol", "Score")
+
+
 def score_order(score: str = "Score", symbol: str = "Symbol") -> tuple[list[Column], list[Column]]:
     """Long order (score descending, missing last, ties by symbol) and its reverse."""
     long = [F.col(score).desc_nulls_last(), F.col(symbol).asc()]

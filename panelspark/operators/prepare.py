@@ -77,9 +77,14 @@ def time_split(df: DataFrame, train_end, validation_end) -> DataFrame:
     return df.withColumn("split", split_label(train_end, validation_end))
 
 
+def backtest_period(df: DataFrame, start) -> DataFrame:
+    """Rows from `start` on (inclusive)."""
+    return df.where(F.col("Date") >= F.lit(_date(start)))
+
+
 def market_data(imputed: DataFrame, start) -> DataFrame:
     """Realised (imputed, unscaled) returns from `start` on: the backtest's market rows."""
-    return imputed.where(F.col("Date") >= F.lit(_date(start))).select(LABEL, "Date", "Symbol")
+    return backtest_period(imputed, start).select(LABEL, "Date", "Symbol")
 
 
 def index_market_data(market: DataFrame) -> DataFrame:

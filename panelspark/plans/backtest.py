@@ -53,9 +53,7 @@ def attach_scores_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = score_model_ids(spark, data_dir)
     listed = row_positions(scores(spark, data_dir), [F.col("Date").asc(), F.col("Symbol").asc()],
                            partition_by=["model_id"], name="Index")
-    listed = listed.select("model_id", "Index", "Score")
-    paired = pf.for_each_model(market, ids).join(listed, ["model_id", "Index"], "full_outer")
-    return paired.select("model_id", "Index", LABEL, "Date", "Symbol", "Score")
+    return pf.attach_scores_by_position(market, listed, ids)
 
 
 def top_n(spark: SparkSession, data_dir: str) -> DataFrame:

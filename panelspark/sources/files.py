@@ -18,22 +18,32 @@ from panelspark.schemas import (
 )
 
 
-def _by_symbol(df: DataFrame, path: str) -> None:
-    (df.repartition("Symbol").write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("Symbol").parquet(path))
+def _by_symbol(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    writer = (df.repartition("Symbol").write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").partitionBy("Symbol"))
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        writer.parquet(path)
 
 
 def _read_by_symbol(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_prices(df: DataFrame, path: str) -> None:
-    """Replace the price rows of every symbol in `df`; other symbols stay."""
-    _by_symbol(df.select(*PRICE_SCHEMA.fieldNames()), path)
+def write_prices(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the price rows of every symbol in `df`; other symbols stay.
+    `fmt` is parquet or csv (headed files, one folder per symbol)."""
+    _by_symbol(df.select(*PRICE_SCHEMA.fieldNames()), path, fmt)
 
 
-def read_prices(spark: SparkSession, path: str) -> DataFrame:
+def read_prices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a price table with its fixed schema. Headed CSV files are bound by
+    position and a header that does not match the schema is an error."""
+    if fmt == "csv":
+        data = T.StructType([f for f in PRICE_SCHEMA.fields if f.name != "Symbol"] + [PRICE_SCHEMA["Symbol"]])
+        reader = spark.read.schema(data).option("header", True).option("enforceSchema", False)
+        return reader.csv(path).select(*PRICE_SCHEMA.fieldNames())
     return _read_by_symbol(spark, path, PRICE_SCHEMA)
 
 

@@ -98,3 +98,18 @@ def test_score_files_round_trip_in_line_order(spark, scratch):
     back = files.read_predictions(spark, f"{scratch}/scores", by=("model_id",))
     got = sorted((r["model_id"], r["position"], r["Score"]) for r in back.collect())
     assert got == [("m1", 0, None), ("m1", 1, 0.5), ("m1", 2, -1.25), ("m2", 0, 3.0)]
+
+
+def test_price_table_as_headed_csv(spark, scratch):
+    rows = [(dt.date(2020, 1, 1), "007", 1.5, 2.0, 2.5, 1.0, 1.25, 10), (dt.date(2020, 1, 2), "NA", None, 3.0, 3.0, 3.0, 3.0, 0)]
+    files.write_prices(spark.createDataFrame(rows, PRICE_SCHEMA), f"{scratch}/csv", fmt="csv")
+    back = sorted(tuple(r) for r in files.read_prices(spark, f"{scratch}/csv", fmt="csv").collect())
+    assert back == sorted(rows)
+
+
+def test_stack_runs_tags_in_order(spark):
+    from panelspark.operators.baseline import stack_runs
+
+    t = spark.createDataFrame([(1.0,)], "x double")
+    got = sorted((r["Simulation"], r["x"]) for r in stack_runs([t, t, t]).collect())
+    assert got == [(1, 1.0), (2, 1.0), (3, 1.0)]
