@@ -9,17 +9,17 @@ same group. The per-(group, partition) count table has at most
 this only for group keys of bounded cardinality (dates, runs, models,
 universes, or none).
 
-The numbered rows are materialized with a reliable checkpoint before the counts
-are taken: range bounds come from sampling, so two evaluations of the same plan
-could cut the ranges differently. Reading one stored copy keeps the counts and
-the rows consistent, also when an executor is lost and work is retried.
+The numbered rows are stored before the counts are taken: range bounds come
+from sampling, so two evaluations of the same plan could cut the ranges
+differently. Reading one stored copy keeps the counts and the rows consistent,
+also when an executor is lost and work is retried. Small inputs (a bounded
+number of rows) are numbered with a plain window instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,24 +30,35 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Inputs up to this many rows are numbered with one window; the bound makes the
+# single task safe. Larger inputs use the range method.
+SMALL_INPUT_ROWS = 200_000
+
+
 def row_positions(df: DataFrame, order: Sequence, partition_by: Sequence[str] = (),
-                  name: str = "position", num_partitions: int | None = None) -> DataFrame:
+                  name: str = "position", num_partitions: int | None = None,
+                  small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Add `name`: the zero-based position of each row within its `partition_by`
     group when sorted by `order` (column names or sort expressions). `order`
-    should be a total order within a group so positions are reproducible."""
+    should be a total order within a group so positions are reproducible.
+
+    The input is stored once and counted. Up to `small_rows` rows a plain window
+    numbers it (the whole input is that small); above, rows are range-partitioned
+    so that no group has to fit into one task."""
     spark = df.sparkSession
+    source = materialize(df, "to-number")
+    sort_keys = [_as_col(c) for c in order]
+    if source.count() <= small_rows:
+        w = Window.partitionBy(*partition_by).orderBy(*sort_keys)
+        return source.withColumn(name, F.row_number().over(w) - 1).select(*df.columns, name)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc() for c in partition_by] + [_as_col(c) for c in order]
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-        tagged = materialize(ranged.select(
-            "*",
-            F.spark_partition_id().alias("_range_part"),
-            F.monotonically_increasing_id().alias("_range_seq"),
-        ), "numbered")
-    finally:
-        source.unpersist()
+    keys = [F.col(c).asc() for c in partition_by] + sort_keys
+    ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    tagged = materialize(ranged.select(
+        "*",
+        F.spark_partition_id().alias("_range_part"),
+        F.monotonically_increasing_id().alias("_range_seq"),
+    ), "numbered")
     blocks = tagged.groupBy(*partition_by, "_range_part").agg(
         F.min("_range_seq").alias("_block_first"), F.count(F.lit(1)).alias("_block_rows")
     )
@@ -55,12 +66,10 @@ def row_positions(df: DataFrame, order: Sequence, partition_by: Sequence[str] =
         Window.unboundedPreceding, -1
     )
     blocks = blocks.select(
-        *partition_by, "_range_part", "_block_first",
+        *[F.col(c).alias(f"_grp_{i}") for i, c in enumerate(partition_by)],
+        F.col("_range_part").alias("_blk_part"), "_block_first",
         F.coalesce(F.sum("_block_rows").over(earlier), F.lit(0)).alias("_block_offset"),
     )
-    blocks = blocks.select(*[F.col(c).alias(f"_grp_{i}") for i, c in enumerate(partition_by)],
-                           "_range_part", "_block_first", "_block_offset").withColumnRenamed(
-        "_range_part", "_blk_part")
     cond = [F.col("_range_part") == F.col("_blk_part")] + [
         tagged[c].eqNullSafe(F.col(f"_grp_{i}")) for i, c in enumerate(partition_by)
     ]

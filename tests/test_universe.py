@@ -27,7 +27,8 @@ def test_row_positions_match_a_window(spark, parts):
     from pyspark.sql import Window
 
     df = spark.range(5000).select((F.col("id") % 7).alias("g"), F.sha2(F.col("id").cast("string"), 256).alias("k"))
-    numbered = row_positions(df, [F.col("k").asc()], partition_by=["g"], name="pos", num_partitions=parts)
+    numbered = row_positions(df, [F.col("k").asc()], partition_by=["g"], name="pos", num_partitions=parts,
+                             small_rows=0 if parts > 1 else 10**6)
     expected = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1)
     assert sorted(numbered.collect()) == sorted(expected.collect())
 
@@ -47,3 +48,10 @@ def test_small_side_over_the_limit_is_not_broadcast(spark):
         assert join_small(big, small, "k", limit=10).count() == 100
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_row_positions_without_groups_across_ranges(spark):
+    df = spark.range(3000).select(F.sha2(F.col("id").cast("string"), 256).alias("k"))
+    numbered = row_positions(df, ["k"], name="pos", num_partitions=5, small_rows=0)
+    got = [r["k"] for r in numbered.orderBy("pos").collect()]
+    assert got == sorted(got) and numbered.select("pos").distinct().count() == 3000
