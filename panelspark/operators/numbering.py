@@ -50,7 +50,7 @@ def row_positions(df: DataFrame, order: Sequence, partition_by: Sequence[str] =
     sort_keys = [_as_col(c) for c in order]
     if source.count() <= small_rows:
         w = Window.partitionBy(*partition_by).orderBy(*sort_keys)
-        return source.withColumn(name, F.row_number().over(w) - 1).select(*df.columns, name)
+        return source.withColumn(name, (F.row_number().over(w) - 1).cast("long")).select(*df.columns, name)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in partition_by] + sort_keys
     ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
