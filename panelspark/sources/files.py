@@ -86,9 +86,10 @@ def read_manifest(spark: SparkSession, path: str) -> list[str]:
 
 def write_splits(df: DataFrame, path: str, features=FEATURES) -> None:
     """Overwrite train, validation and test as headerless, label-first CSV in
-    ascending Date order; nulls are empty fields."""
+    ascending Date order; nulls are empty fields. Rows are sorted by (Date,
+    Symbol) so that the range shuffle can split a date across tasks."""
     for split in SPLITS:
-        part = df.where(F.col("split") == split).orderBy("Date")
+        part = df.where(F.col("split") == split).orderBy("Date", "Symbol")
         part.select(LABEL, *features).write.mode("overwrite").option("header", False).csv(f"{path}/{split}")
 
 
