@@ -64,6 +64,8 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     counted, and broadcast only when rows x estimated row width is within
     `limit` bytes; otherwise a shuffle join is used."""
     small = materialize(small, "small-side")
-    if small.count() * row_width(small) <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    side = F.broadcast(small) if small.count() * row_width(small) <= limit else small
+    joined = big.join(side, on, how)
+    if how in ("left_semi", "leftsemi", "semi", "left_anti", "leftanti", "anti"):
+        return joined.select(*big.columns)
+    return joined

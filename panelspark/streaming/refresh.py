@@ -57,7 +57,11 @@ def read_index(spark: SparkSession, state: str, before: int | None = None) -> Da
 
 
 def read_refreshed_features(spark: SparkSession, state: str) -> DataFrame:
-    return files.read_features(spark, _paths(state)["features"])
+    """The current feature table: stored features of the symbols in the current
+    index. A symbol whose latest batch has no valid day has no panel rows; its
+    older feature folder stays on disk but is no longer part of the table."""
+    current = read_index(spark, state).select("Symbol")
+    return join_small(files.read_features(spark, _paths(state)["features"]), current, "Symbol", "left_semi")
 
 
 def refresh_batch(new_quotes: DataFrame, batch_id: int, state: str) -> None:
@@ -79,7 +83,7 @@ def refresh_batch(new_quotes: DataFrame, batch_id: int, state: str) -> None:
     moved = (index.alias("n").join(previous.alias("o"), "Symbol", "left")
              .where(F.col("o.Symbol_idx").isNull() | (F.col("n.Symbol_idx") != F.col("o.Symbol_idx")))
              .select("Symbol").join(touched, "Symbol", "left_anti"))
-    kept = join_small(read_refreshed_features(spark, state), moved, "Symbol", "left_semi").drop("Symbol_idx")
+    kept = join_small(files.read_features(spark, p["features"]), moved, "Symbol", "left_semi").drop("Symbol_idx")
     reindexed = kept.join(index.select("Symbol", "Symbol_idx"), "Symbol").select(*FEATURE_TABLE)
     rebuilt = feat.build_features(panel, index=index).select(*FEATURE_TABLE)
     changed = materialize(rebuilt.unionByName(reindexed), "refresh-features")

@@ -116,3 +116,25 @@ def test_score_stream_restart_neither_loses_nor_repeats(spark, scratch):
     batch = ml.score(ml.load_model(f"{scratch}/model"), frame)
     assert streamed.count() == frame.count() == streamed.select("Date", "Symbol").distinct().count()
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_refresh_drops_symbol_whose_latest_batch_is_empty(spark, scratch):
+    from panelspark.operators import features as feat
+    from panelspark.schemas import QUOTES_SCHEMA
+    from panelspark.sources.quotes import price_panel
+    from panelspark.streaming import refresh as rf
+
+    def bar(sym, day, price, batch, hour):
+        fields = (price,) * 5 + (100,) if price is not None else (None,) * 6
+        return (sym, dt.date(2020, 1, day), *fields, batch, dt.datetime(2020, 2, 1, hour))
+
+    first = [bar("A", d, 10.0 + d, "a1", 1) for d in range(1, 6)] + [bar("B", d, 20.0 + d, "b1", 1) for d in range(1, 4)]
+    second = [bar("B", d, None, "b2", 2) for d in range(1, 4)]
+    state = f"{scratch}/state"
+    rf.start_state(spark, state)
+    rf.refresh_batch(spark.createDataFrame(first, QUOTES_SCHEMA), 0, state)
+    rf.refresh_batch(spark.createDataFrame(second, QUOTES_SCHEMA), 1, state)
+    got = rf.read_refreshed_features(spark, state)
+    expected = feat.build_features(price_panel(spark.createDataFrame(first + second, QUOTES_SCHEMA)))
+    assert sorted(r["Symbol"] for r in got.select("Symbol").distinct().collect()) == ["A"]
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
