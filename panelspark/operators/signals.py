@@ -18,19 +18,9 @@ from panelspark.functions.ticks import (
 from panelspark.schemas import TRANSACTION_SCHEMA
 
 
-def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per tick_id with its earliest arrival. Grouping is by message id,
-    so a symbol carrying a large share of the messages does not skew it; the
-    aggregate combines map-side before the shuffle."""
-    first = ticks.groupBy("tick_id").agg(
-        F.min("received_at").alias("received_at"),
-        F.min_by(F.struct("symbol", "event_ts", "body"), "received_at").alias("_m"),
-    )
-    return first.select("tick_id", "received_at", "_m.symbol", "_m.event_ts", "_m.body")
-
-
 def parse_ticks(ticks: DataFrame) -> DataFrame:
-    """Add price (double), price_4 (decimal), quantity and `reason` (null when valid)."""
+    """Per delivery: price (double), price_4 (decimal), quantity, price_ok and
+    `reason` (null when the message can become a transaction)."""
     parsed = ticks.withColumn("_parsed", parse_body("body"))
     p = F.col("_parsed")
     obj = is_object(F.col("body"), p)
@@ -40,7 +30,7 @@ def parse_ticks(ticks: DataFrame) -> DataFrame:
         .when(quantity_value(p).isNull(), "bad_qty")
     )
     return parsed.select(
-        *ticks.columns,
+        "tick_id", "symbol", "event_ts", "received_at",
         F.when(obj, price_value(p)).alias("price"),
         F.when(obj, price_decimal(p)).alias("price_4"),
         F.when(obj, quantity_value(p)).alias("quantity"),
@@ -49,10 +39,31 @@ def parse_ticks(ticks: DataFrame) -> DataFrame:
     )
 
 
+PARSED_FIELDS = ("symbol", "event_ts", "price", "price_4", "quantity", "price_ok", "reason")
+
+
+def distinct_parsed(parsed: DataFrame) -> DataFrame:
+    """One row per tick_id, with its earliest arrival. A redelivery repeats
+    symbol, event time and body, so every delivery parses alike; messages are
+    parsed before this step so that their text (which may carry long notes)
+    never crosses the shuffle. Grouping is by message id, so a symbol carrying
+    a large share of the messages does not skew it, and the aggregate combines
+    map-side."""
+    first = parsed.groupBy("tick_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.min_by(F.struct(*PARSED_FIELDS), "received_at").alias("_m"),
+    )
+    return first.select("tick_id", "received_at", *[F.col(f"_m.{c}").alias(c) for c in PARSED_FIELDS])
+
+
+def checked_ticks(ticks: DataFrame) -> DataFrame:
+    """Landed price checks, parsed and de-duplicated by tick_id."""
+    return distinct_parsed(parse_ticks(ticks))
+
+
 def threshold_signal(ticks: DataFrame) -> DataFrame:
     """Every distinct tick with a valid price: tick_id, stock_price, signal."""
-    parsed = parse_ticks(distinct_ticks(ticks))
-    valid = parsed.where(F.col("price_ok"))
+    valid = checked_ticks(ticks).where(F.col("price_ok"))
     return valid.select("tick_id", F.col("price").alias("stock_price"), signal(F.col("price")).alias("signal"))
 
 
@@ -75,11 +86,11 @@ def quarantine_from(parsed: DataFrame) -> DataFrame:
 
 
 def to_transactions(ticks: DataFrame) -> DataFrame:
-    return transactions_from(parse_ticks(distinct_ticks(ticks)))
+    return transactions_from(checked_ticks(ticks))
 
 
 def quarantine_bad_ticks(ticks: DataFrame) -> DataFrame:
-    return quarantine_from(parse_ticks(distinct_ticks(ticks)))
+    return quarantine_from(checked_ticks(ticks))
 
 
 def ledger_items(ledger: DataFrame) -> DataFrame:

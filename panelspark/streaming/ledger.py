@@ -32,7 +32,7 @@ def start_ledger(ledger_items: DataFrame, ledger_path: str) -> None:
 def record_batch(batch: DataFrame, batch_id: int, ledger_path: str, quarantine_path: str) -> None:
     """Upsert one micro-batch: its transactions become version `batch_id`;
     its bad messages are set aside under the same id."""
-    parsed = sg.parse_ticks(sg.distinct_ticks(batch)).persist()
+    parsed = sg.checked_ticks(batch).persist()
     try:
         sg.transactions_from(parsed).write.mode("overwrite").parquet(_version_path(ledger_path, batch_id))
         sg.quarantine_from(parsed).write.mode("overwrite").parquet(_version_path(quarantine_path, batch_id))
@@ -47,6 +47,15 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     return sg.latest_per_id(versions, "version")
 
 
+def compact_ledger(spark: SparkSession, ledger_path: str, compacted_path: str) -> DataFrame:
+    """Write the resolved ledger as the base version of a new ledger folder and
+    return it. Reading a versioned ledger groups every version by Id; after many
+    micro-batches, a stream restarted into the compacted folder reads one
+    version plus what arrives afterwards."""
+    start_ledger(read_ledger(spark, ledger_path), compacted_path)
+    return read_ledger(spark, compacted_path)
+
+
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     rows = spark.read.schema("tick_id string, received_at timestamp, reason string, version int").parquet(
         quarantine_path)

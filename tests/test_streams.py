@@ -32,6 +32,8 @@ def test_ledger_stream_survives_restart_and_replay(spark, scratch):
         assert sorted(lg.read_ledger(spark, f"{scratch}/ledger").collect()) == sorted(batch.collect())
     quarantined = lg.read_quarantine(spark, f"{scratch}/quarantine")
     assert sorted(quarantined.collect()) == sorted(sg.quarantine_bad_ticks(ticks).collect())
+    compacted = lg.compact_ledger(spark, f"{scratch}/ledger", f"{scratch}/compacted")
+    assert sorted(compacted.collect()) == sorted(batch.collect())
 
 
 def test_ledger_stream_resumes_after_partial_run(spark, scratch):
