@@ -42,8 +42,11 @@ def stack_quotes(quotes: DataFrame) -> DataFrame:
 
 def latest_batches(bars: DataFrame, by: str = "Symbol") -> DataFrame:
     """One row per symbol with its latest batch_id (greatest fetched_at, ties
-    broken by the greatest batch_id); a partial aggregate, combined map-side."""
-    latest = bars.groupBy(by).agg(F.max(F.struct("fetched_at", "batch_id")).alias("_latest"))
+    broken by the greatest batch_id). The scan is first reduced to one row per
+    (symbol, batch) with a hash aggregate on a fixed-width time, combined
+    map-side; the pick among a symbol's few batches runs on that small table."""
+    batches = bars.groupBy(by, "batch_id").agg(F.max("fetched_at").alias("fetched_at"))
+    latest = batches.groupBy(by).agg(F.max(F.struct("fetched_at", "batch_id")).alias("_latest"))
     return latest.select(by, F.col("_latest.batch_id").alias("batch_id"))
 
 
