@@ -12,7 +12,8 @@ from panelspark.schemas import FEATURES, LABEL
 from panelspark.session import join_small
 
 
-def _date(value) -> dt.date:
+def as_date(value) -> dt.date:
+    """A date from a date or ISO text; None is an error (split dates are required)."""
     if value is None:
         raise ValueError("a split date is required")
     if isinstance(value, dt.date):
@@ -65,7 +66,7 @@ def minmax_scale(df: DataFrame, columns=None, by: str = "Date") -> DataFrame:
 
 def split_label(train_end, validation_end, date: str = "Date"):
     """'train' before train_end, 'validation' before validation_end, else 'test'."""
-    t, v = _date(train_end), _date(validation_end)
+    t, v = as_date(train_end), as_date(validation_end)
     if t > v:
         raise ValueError("the train end must not be after the validation end")
     d = F.col(date)
@@ -79,7 +80,7 @@ def time_split(df: DataFrame, train_end, validation_end) -> DataFrame:
 
 def backtest_period(df: DataFrame, start) -> DataFrame:
     """Rows from `start` on (inclusive)."""
-    return df.where(F.col("Date") >= F.lit(_date(start)))
+    return df.where(F.col("Date") >= F.lit(as_date(start)))
 
 
 def market_data(imputed: DataFrame, start) -> DataFrame:

@@ -13,7 +13,7 @@ from panelspark.operators import prepare as prep
 from panelspark.operators.numbering import row_positions
 from panelspark.plans import defaults as D
 from panelspark.plans.market import market_data as computed_market_data, panel
-from panelspark.schemas import LABEL, STRATEGIES
+from panelspark.schemas import LABEL
 from panelspark.session import materialize, work_dir
 from panelspark.sources import files
 from panelspark.sources.tables import read_table
@@ -127,12 +127,7 @@ def backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     curves, metrics = run_backtest(market, scores(spark, data_dir), D.STOCKS_PER_LEG,
                                    score_model_ids(spark, data_dir))
     files.write_results(metrics, curves, f"{root}/results", "real")
-    return files_read_metrics(spark, f"{root}/results", "real", ("model_id",))
-
-
-def files_read_metrics(spark: SparkSession, path: str, prefix: str, keys=()) -> DataFrame:
-    cols = ", ".join([f"{k} string" for k in keys] + ["Metrics string"] + [f"{s} double" for s in STRATEGIES])
-    return spark.read.schema(cols).option("header", True).csv(f"{path}/{prefix}_metrics")
+    return files.read_metrics(spark, f"{root}/results", "real", ("model_id",))
 
 
 def random_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +150,7 @@ def random_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     curves, averaged = rb.random_baseline(market_data(spark, data_dir), D.STOCKS_PER_LEG,
                                           D.RANDOM_RUNS, D.RANDOM_SEED)
     files.write_results(averaged, curves, f"{root}/results", "simul")
-    return files_read_metrics(spark, f"{root}/results", "simul")
+    return files.read_metrics(spark, f"{root}/results", "simul")
 
 
 def model_vs_random(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +165,7 @@ def volume_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long the most traded symbols and short the least traded each day, by the
     5-day traded value, on raw (not imputed) returns."""
     df = feat.rolling_sums(feat.currency_volume(feat.log_returns(panel(spark, data_dir))), horizons=(5,))
-    rows = df.where(F.col("Date") >= F.lit(prep._date(D.BACKTEST_START))).select(
+    rows = prep.backtest_period(df, D.BACKTEST_START).select(
         "Date", "Symbol", LABEL, F.col("Currency_Volume_5").alias("Score"))
     legs = pf.leg_returns(rows, D.STOCKS_PER_LEG, ("Date",))
     return pf.equity_curves(legs, by=())

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from panelspark.operators import model as ml
 from panelspark.operators import prepare as prep
 from panelspark.plans import defaults as D
-from panelspark.plans.backtest import files_read_metrics
 from panelspark.plans.market import prepare_dataset, store_prices
 from panelspark.operators import metrics as mt
 from panelspark.operators import portfolio as pf
@@ -68,4 +67,4 @@ def prices_to_metrics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = market.join(scores, ["Date", "Symbol"], "left").select("Date", "Symbol", LABEL, "Score")
     curves = pf.equity_curves(pf.leg_returns(rows, D.STOCKS_PER_LEG, ("Date",)), by=())
     files.write_results(mt.metrics_table(curves, by=()), curves, f"{root}/results", "real")
-    return files_read_metrics(spark, f"{root}/results", "real")
+    return files.read_metrics(spark, f"{root}/results", "real")

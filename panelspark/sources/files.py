@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark.schemas import (
-    FEATURE_SCHEMA, FEATURE_TABLE, FEATURES, LABEL, MARKET_SCHEMA, PRICE_SCHEMA, SPLITS,
+    FEATURE_SCHEMA, FEATURE_TABLE, FEATURES, LABEL, MARKET_SCHEMA, PRICE_SCHEMA, SPLITS, STRATEGIES,
 )
 
 
-def _by_symbol(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_by_symbol(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write `df` partitioned by Symbol, replacing exactly the symbols it holds."""
     writer = (df.repartition("Symbol").write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy("Symbol"))
     if fmt == "csv":
@@ -34,7 +35,7 @@ def _read_by_symbol(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def write_prices(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the price rows of every symbol in `df`; other symbols stay.
     `fmt` is parquet or csv (headed files, one folder per symbol)."""
-    _by_symbol(df.select(*PRICE_SCHEMA.fieldNames()), path, fmt)
+    write_by_symbol(df.select(*PRICE_SCHEMA.fieldNames()), path, fmt)
 
 
 def read_prices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -49,7 +50,7 @@ def read_prices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 
 def write_features(df: DataFrame, path: str) -> None:
     """Save the imputed, unscaled feature table, one folder per symbol."""
-    _by_symbol(df.select(*FEATURE_TABLE), path)
+    write_by_symbol(df.select(*FEATURE_TABLE), path)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -106,6 +107,12 @@ def write_results(metrics: DataFrame, equity: DataFrame, path: str, prefix: str
     equity.write.mode("overwrite").option("header", True).csv(f"{path}/{prefix}_equity")
 
 
+def read_metrics(spark: SparkSession, path: str, prefix: str = "real", keys=()) -> DataFrame:
+    """Read back a metrics table written by `write_results` (key columns are strings)."""
+    cols = ", ".join([f"{k} string" for k in keys] + ["Metrics string"] + [f"{s} double" for s in STRATEGIES])
+    return spark.read.schema(cols).option("header", True).csv(f"{path}/{prefix}_metrics")
+
+
 def write_score_files(scores: DataFrame, path: str, order=("Date", "Symbol"), by: tuple = ()) -> None:
     """Write one headerless score per line, in `order`, as text files; with `by`,
     one sub-folder per value of those columns (for example one per model)."""

@@ -89,7 +89,7 @@ def refresh_batch(new_quotes: DataFrame, batch_id: int, state: str) -> None:
     changed = materialize(rebuilt.unionByName(reindexed), "refresh-features")
 
     files.write_features(changed, p["features"])
-    files._by_symbol(bars.select(*BAR_SCHEMA.fieldNames()), p["bars"])
+    files.write_by_symbol(bars.select(*BAR_SCHEMA.fieldNames()), p["bars"])
     index.write.mode("overwrite").parquet(f"{p['index']}/version={batch_id}")
 
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 from panelspark.operators import signals as sg
-from panelspark.schemas import TICKS_SCHEMA
 from panelspark.streaming import ledger as lg
 from tests.support import data_dir
 
