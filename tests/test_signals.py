@@ -63,3 +63,34 @@ def test_upsert_replaces_by_id_and_is_idempotent(spark):
     got = sorted((r["Id"], str(r["Price"])) for r in twice.collect())
     assert got == [("1", "1.0000"), ("2", "20.0000"), ("3", "3.0000")]
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_training_request_intake_rules(spark):
+    from panelspark.operators.requests import training_request_intake
+
+    cfg = "struct<backtest_period:string,number_of_stocks:int,long_only:boolean,random_backtest:boolean,n_simulations:int>"
+    schema = (f"request_id string, user_id string, instance_type string, image string, universe string, "
+              f"hyperparameters string, train_period string, validation_period string, backtest_config {cfg}, "
+              f"submitted_at timestamp")
+    ok = ("2019-01-01", 5, False, True, 5)
+    t = dt.datetime(2019, 1, 1)
+    # Made-up requests for the test, including invalid ones.
+    rows = [
+        ("r1", "u", "m", "host/linear-learner:3", "core100", "{}", "2016-01-01", "2019-01-01", ok, t),
+        ("r1", "u", "m", "host/linear-learner:3", "core100", "{}", "2016-01-01", "2019-01-01", ok, t),
+        ("r2", "u", "m", "host/a/linear-learner", "core100", "{}", "2016-02-30", "2019-01-01", ok, t + dt.timedelta(1)),
+        ("r3", "u", "m", "host/linear-learner:latest", "core10O", "{}", "2016-01-01", "2019-01-01", ok, t + dt.timedelta(2)),
+        ("r4", "u", "m", "host/linear-learner:1", "core100", "{}", "2016-01-01", "2019-01-01", None, t + dt.timedelta(3)),
+        ("r5", "u", "m", "host/linear-learner:1", "core100", "{}", "2016-01-01", "2019-01-01",
+         ("2019-01-01", 0, False, True, None), t + dt.timedelta(4)),
+        ("r6", "v", "m", "factor-machines", "core100", "{}", "2016-01-01", "2019-01-01", ok, t),
+    ]
+    universes = spark.createDataFrame([("core100",)], "universe string")
+    out = {r["request_id"]: r for r in training_request_intake(spark.createDataFrame(rows, schema), universes).collect()}
+    assert len(out) == 6
+    assert [out[k]["accepted"] for k in ("r1", "r2", "r3", "r4", "r5", "r6")] == [True, False, False, False, False, True]
+    assert out["r1"]["model_id"] == "u-core100-linear-learner-0"
+    assert out["r2"]["algorithm"] == "linear-learner" and out["r2"]["model_id"] == "u-core100-linear-learner-1"
+    assert out["r3"]["model_id"] == "u-core10O-linear-learner-0"
+    assert out["r5"]["model_id"] == "u-core100-linear-learner-3"
+    assert out["r6"]["algorithm"] == "factor-machines" and out["r6"]["model_id"] == "v-core100-factor-machines-0"
