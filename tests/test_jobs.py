@@ -113,3 +113,16 @@ def test_stack_runs_tags_in_order(spark):
     t = spark.createDataFrame([(1.0,)], "x double")
     got = sorted((r["Simulation"], r["x"]) for r in stack_runs([t, t, t]).collect())
     assert got == [(1, 1.0), (2, 1.0), (3, 1.0)]
+
+
+def test_stacking_drops_only_days_with_every_field_missing(spark):
+    from panelspark.schemas import QUOTES_SCHEMA
+    from panelspark.sources.quotes import stack_quotes
+
+    t = dt.datetime(2020, 1, 5)
+    rows = [("A", dt.date(2020, 1, 1), None, None, None, None, None, None, "b", t),
+            ("A", dt.date(2020, 1, 2), None, None, None, 5.0, None, None, "b", t),
+            ("A", dt.date(2020, 1, 3), 1.0, 1.0, 1.0, 1.0, 0.0, 0, "b", t),
+            ("A", dt.date(2020, 1, 3), 1.0, 1.0, 1.0, 1.0, 0.0, 0, "b", t)]
+    got = sorted((r["Date"].day, r["Close"], r["Adj_Close"]) for r in stack_quotes(spark.createDataFrame(rows, QUOTES_SCHEMA)).collect())
+    assert got == [(2, 5.0, None), (3, 1.0, 0.0), (3, 1.0, 0.0)]
