@@ -60,7 +60,13 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_features_do_not_depend_on_partitioning(spark):
+    from panelspark.operators import prepare as prep
+
     quotes = spark.read.parquet(f"{data_dir('odd')}/quotes.parquet")
     one = feat.build_features(price_panel(quotes.repartition(1)))
     many = feat.build_features(price_panel(quotes.repartition(7, "batch_id")))
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    # Imputation means and per-date bounds are order-independent as well.
+    scaled_one = prep.minmax_scale(prep.impute_group_mean(one))
+    scaled_many = prep.minmax_scale(prep.impute_group_mean(many.repartition(5)))
+    assert scaled_one.exceptAll(scaled_many).count() == 0 and scaled_many.exceptAll(scaled_one).count() == 0
