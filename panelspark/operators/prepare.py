@@ -46,14 +46,15 @@ def minmax_scale(df: DataFrame, columns=None, by: str = "Date") -> DataFrame:
     Null when x is null or the column is constant on that date. The per-date
     minima and maxima are a partial aggregate with one row per date; that table
     is broadcast after a size check, so the panel itself is never shuffled by
-    date and no date has to fit into one task. `columns` defaults to every
+    date and no date has to fit into one task (beyond the broadcast limit the
+    join is salted by symbol, spreading each date over many tasks). `columns` defaults to every
     column after Symbol; the label is left alone."""
     columns = _value_columns(df, (LABEL, by, "Symbol")) if columns is None else columns
     stats = df.groupBy(by).agg(
         *[F.min(c).alias(f"_min_{i}") for i, c in enumerate(columns)],
         *[F.max(c).alias(f"_max_{i}") for i, c in enumerate(columns)],
     )
-    joined = join_small(df, stats, by, "left")
+    joined = join_small(df, stats, by, "left", salt_by="Symbol" if "Symbol" in df.columns else None)
     scaled = {
         c: F.when(
             F.col(f"_max_{i}") > F.col(f"_min_{i}"),

@@ -59,12 +59,21 @@ def row_width(df: DataFrame) -> int:
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+               limit: int = BROADCAST_BYTE_LIMIT, salt_by: str | None = None, salts: int = 64) -> DataFrame:
     """Join `big` with an aggregated `small` side. The small side is stored once,
     counted, and broadcast only when rows x estimated row width is within
-    `limit` bytes; otherwise a shuffle join is used."""
+    `limit` bytes; otherwise a shuffle join is used. With `salt_by` (for a
+    key that many big rows share, such as a date) the shuffle join spreads each
+    key over `salts` tasks: big rows get a salt from a hash of `salt_by`, and
+    the small side (one row per key) is repeated once per salt."""
     small = materialize(small, "small-side")
-    side = F.broadcast(small) if small.count() * row_width(small) <= limit else small
+    fits = small.count() * row_width(small) <= limit
+    if not fits and salt_by is not None and how in ("inner", "left") and isinstance(on, (str, list, tuple)):
+        keys = [on] if isinstance(on, str) else list(on)
+        salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts)))
+        salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+        return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")
+    side = F.broadcast(small) if fits else small
     joined = big.join(side, on, how)
     if how in ("left_semi", "leftsemi", "semi", "left_anti", "leftanti", "anti"):
         return joined.select(*big.columns)

@@ -55,3 +55,14 @@ def test_row_positions_without_groups_across_ranges(spark):
     numbered = row_positions(df, ["k"], name="pos", num_partitions=5, small_rows=0)
     got = [r["k"] for r in numbered.orderBy("pos").collect()]
     assert got == sorted(got) and numbered.select("pos").distinct().count() == 3000
+
+
+def test_salted_fallback_join_equals_broadcast_join(spark):
+    from panelspark.session import join_small
+
+    big = spark.range(2000).select((F.col("id") % 3).alias("d"), F.col("id").cast("string").alias("s"))
+    small = spark.range(3).select(F.col("id").alias("d"), (F.col("id") * 10).alias("v"))
+    broadcast = join_small(big, small, "d", "left")
+    salted = join_small(big, small, "d", "left", limit=0, salt_by="s", salts=7)
+    assert "_salt" not in salted.columns
+    assert sorted(broadcast.collect()) == sorted(salted.select(*broadcast.columns).collect())
