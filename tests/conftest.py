@@ -1,3 +1,6 @@
+"""Shared fixtures: a local Spark session (UTC, 8 shuffle partitions, a private
+checkpoint folder when the session names none) and a fresh scratch folder per test."""
+
 import tempfile
 
 import pytest
