@@ -13,16 +13,18 @@ from panelspark.llm.groups import connected_components, sorted_groups
 from panelspark.session import materialize
 
 #: Vectors on which the cells are fitted, vectors wanted in a cell, and most cells.
-FITTED_VECTORS, CELL_VECTORS, MOST_CELLS = 20_000, 256, 1_024
-#: A vector also visits the cells whose border is this near (in units of the unit sphere).
-BORDER = 0.2
+FITTED_VECTORS, CELL_VECTORS, MOST_CELLS = 20_000, 1_024, 1_024
+#: A vector also visits the cells beyond whose border a partner can lie. A partner at the
+#: threshold differs in a direction of its own, of which the part across the border has a standard
+#: deviation of 1 / sqrt(dimensions); this many of them are allowed for.
+DEVIATIONS = 2.5
 #: Home vectors or visitors of one cell that a task holds at once.
 CELL_PART = 4_000
 
 
-def usable_vectors(rows: DataFrame, key: str = "vec_id") -> DataFrame:
+def usable_vectors(rows: DataFrame, key: str = "vec_id", kind: str = "array<double>") -> DataFrame:
     """Rows with an id and a vector that is not null, empty or zero and has only finite components."""
-    value = F.col("embedding").cast("array<double>")
+    value = F.col("embedding").cast(kind)
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return rows.select(F.col(key).cast("long").alias(key), value.alias("embedding")).where(
         F.col(key).isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
@@ -41,22 +43,27 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 12) -> np.nd
     return centres
 
 
-def _visits(centres: np.ndarray):
+def unit_vectors(column: pd.Series) -> np.ndarray:
+    """The vectors as rows of length 1, in double precision."""
+    vectors = np.stack(column.to_numpy()).astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _visits(centres: np.ndarray, threshold: float):
     apart = np.linalg.norm(centres[:, None] - centres[None], axis=2) + 1e-12
+    border = DEVIATIONS * np.sqrt(1 / threshold**2 - 1) / np.sqrt(centres.shape[1])
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first in range(0, len(batch), 2000):
                 part = batch.iloc[first : first + 2000]
-                unit = np.stack(part["embedding"].to_numpy())
-                unit = unit / np.abs(unit).max(axis=1, keepdims=True)
-                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                near = unit @ centres.T
+                near = unit_vectors(part["embedding"]) @ centres.T
                 home = near.argmax(axis=1)
-                gap = (near[np.arange(len(unit)), home][:, None] - near) / apart[home]
-                row, cell = np.nonzero(gap <= BORDER)
+                gap = (near[np.arange(len(part)), home][:, None] - near) / apart[home]
+                row, cell = np.nonzero(gap <= border)
                 yield pd.DataFrame({"vec_id": part["vec_id"].to_numpy()[row], "weight": part["weight"].to_numpy()[row],
-                                    "home": home[row] == cell, "cell": cell, "embedding": list(unit[row])})
+                                    "home": home[row] == cell, "cell": cell, "embedding": part["embedding"].to_numpy()[row]})
 
     return run
 
@@ -78,7 +85,7 @@ def local_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _compare(threshold: float):
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in sorted_groups(batches, ["cell", "home_part", "part"]):
-            unit, ids = np.stack(group["embedding"].to_numpy()), group["vec_id"].to_numpy()
+            unit, ids = unit_vectors(group["embedding"]), group["vec_id"].to_numpy()
             weight, asks = group["weight"].to_numpy(), group["asks"].to_numpy()
             mine, others = np.flatnonzero(asks), np.flatnonzero(~asks)
             if not len(mine) or not len(others):
@@ -107,14 +114,13 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame
 
     Equal vectors are compared once and counted by number. Spherical k-means centres, fitted
     on at most 20,000 vectors, assign each vector to its home cell; it also visits every cell
-    whose border with its own is within 0.2. A pair at cosine 0.9 ends up farther away than that
-    only if more than three standard deviations of its difference point across the border, so
-    next to no link is lost. Each home vector is compared with all vectors in its cell in
+    whose border with its own is near (see DEVIATIONS), so that next to no link is lost. Each home vector is compared with all vectors in its cell in
     blocks, which gives its whole number of links; large cells are cut into parts.
 
     Null, zero or non-finite vectors link with nothing. Rows that repeat a vec_id count as
     one vector if they are equal, and otherwise share the links of all. A row without a vec_id is kept."""
-    usable = usable_vectors(rows)
+    kind = "array<float>" if rows.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    usable = usable_vectors(rows, kind=kind)
     distinct = materialize(usable.groupBy("embedding").agg(
         F.min("vec_id").alias("vec_id"), F.countDistinct("vec_id").alias("weight")), "vectors")
     count = distinct.count()
@@ -122,12 +128,11 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame
     if not count:
         return own.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     fitted = distinct.orderBy(F.xxhash64("vec_id")).limit(FITTED_VECTORS).toPandas()
-    sample = np.stack(fitted["embedding"].to_numpy())
-    sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    sample = unit_vectors(fitted["embedding"])
     centres = spherical_kmeans(sample, int(np.clip(count // CELL_VECTORS, 1, min(MOST_CELLS, len(sample)))))
 
     visits = materialize(distinct.mapInPandas(
-        _visits(centres), "vec_id long, weight long, home boolean, cell int, embedding array<double>"), "cells")
+        _visits(centres, threshold), f"vec_id long, weight long, home boolean, cell int, embedding {kind}"), "cells")
     parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / CELL_PART).alias("parts"))
     visits = visits.join(F.broadcast(parts), "cell").withColumn(  # one row for each cell
         "own", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
