@@ -19,7 +19,7 @@ FITTED_VECTORS, CELL_VECTORS, MOST_CELLS = 20_000, 1_024, 1_024
 #: deviation of 1 / sqrt(dimensions); this many of them are allowed for.
 DEVIATIONS = 2.5
 #: Home vectors or visitors of one cell that a task holds at once.
-CELL_PART = 4_000
+CELL_PART = 20_000
 
 
 def usable_vectors(rows: DataFrame, key: str = "vec_id", kind: str = "array<double>") -> DataFrame:
