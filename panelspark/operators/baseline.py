@@ -38,7 +38,7 @@ def random_ranking(market: DataFrame, runs: int = 5, seed: int = 42) -> DataFram
     """1-based rank of every market row within its run and date."""
     expanded = with_runs(market, runs).withColumn("_key", pick_key(seed))
     ranked = row_positions(expanded, [F.col("_key").asc(), F.col("Symbol").asc()],
-                           partition_by=["Simulation", "Date"], name="_pos")
+                           part=F.substring("_key", 1, 2), partition_by=["Simulation", "Date"], name="_pos")
     return ranked.select("Simulation", "Date", "Symbol", (F.col("_pos") + 1).alias("rank"))
 
 

@@ -101,14 +101,15 @@ def symbol_counts(panel: DataFrame) -> DataFrame:
 def index_symbols(panel: DataFrame) -> DataFrame:
     """Symbol_idx: 0.0 for the symbol with most rows, ties by Symbol (binary order).
 
-    One row per symbol with its row count; numbering uses a range shuffle so
-    the symbol table is never gathered into one task."""
+    One row per symbol with its row count; only symbols with equal counts are
+    numbered together in a task."""
     return index_counts(symbol_counts(panel))
 
 
 def index_counts(counts: DataFrame) -> DataFrame:
     """Number a (Symbol, rows) table: Symbol_idx by rows descending, then Symbol."""
-    numbered = row_positions(counts, [F.col("rows").desc(), F.col("Symbol").asc()], name="_idx")
+    numbered = row_positions(counts, [F.col("rows").desc(), F.col("Symbol").asc()], part="rows", descending=True,
+                             name="_idx")
     return numbered.select("Symbol", "rows", F.col("_idx").cast("double").alias("Symbol_idx"))
 
 

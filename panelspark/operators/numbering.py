@@ -1,19 +1,11 @@
 """Row positions under a total order without gathering a group into one task.
 
-A window without a partition, or over a group that grows with the data (all
-symbols of a date, all rows of a table), would send the whole group to a single
-task. Here rows are range-partitioned on (group, order), numbered inside each
-range partition, and shifted by the row counts of the earlier partitions of the
-same group. The per-(group, partition) count table has at most
-`groups + partitions` rows; it is broadcast after a size check, and callers use
-this only for group keys of bounded cardinality (dates, runs, models,
-universes, or none).
-
-The numbered rows are stored before the counts are taken: range bounds come
-from sampling, so two evaluations of the same plan could cut the ranges
-differently. Reading one stored copy keeps the counts and the rows consistent,
-also when an executor is lost and work is retried. Small inputs (a bounded
-number of rows) are numbered with a plain window instead.
+A window over a group that grows with the data (all symbols of a date, all rows of
+a table) would send the whole group to a single task. Here the caller names a
+leading part of the order, such as the date of rows ordered by date and symbol.
+Rows are numbered within their part, and each part starts where the parts before
+it end. That is repeatable, so the input need not be stored first, and
+it works alike for few and many rows.
 """
 
 from __future__ import annotations
@@ -23,56 +15,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.session import join_small, materialize
-
-
-def _as_col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
+from panelspark.session import join_small
 
-# Inputs up to this many rows are numbered with one window; the bound makes the
-# single task safe. Larger inputs use the range method.
-SMALL_INPUT_ROWS = 200_000
 
-
-def row_positions(df: DataFrame, order: Sequence, partition_by: Sequence[str] = (),
-                  name: str = "position", num_partitions: int | None = None,
-                  small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+def row_positions(df: DataFrame, order: Sequence, part: Column | str, partition_by: Sequence[str] = (),
+                  name: str = "position", descending: bool = False) -> DataFrame:
     """Add `name`: the zero-based position of each row within its `partition_by`
     group when sorted by `order` (column names or sort expressions). `order`
     should be a total order within a group so positions are reproducible.
 
-    The input is stored once and counted. Up to `small_rows` rows a plain window
-    numbers it (the whole input is that small); above, rows are range-partitioned
-    so that no group has to fit into one task."""
-    spark = df.sparkSession
-    source = materialize(df, "to-number")
-    sort_keys = [_as_col(c) for c in order]
-    if source.count() <= small_rows:
-        w = Window.partitionBy(*partition_by).orderBy(*sort_keys)
-        return source.withColumn(name, (F.row_number().over(w) - 1).cast("long")).select(*df.columns, name)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc() for c in partition_by] + sort_keys
-    ranged = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = materialize(ranged.select(
-        "*",
-        F.spark_partition_id().alias("_range_part"),
-        F.monotonically_increasing_id().alias("_range_seq"),
-    ), "numbered")
-    blocks = tagged.groupBy(*partition_by, "_range_part").agg(
-        F.min("_range_seq").alias("_block_first"), F.count(F.lit(1)).alias("_block_rows")
-    )
-    earlier = Window.partitionBy(*partition_by).orderBy("_range_part").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    blocks = blocks.select(
-        *[F.col(c).alias(f"_grp_{i}") for i, c in enumerate(partition_by)],
-        F.col("_range_part").alias("_blk_part"), "_block_first",
-        F.coalesce(F.sum("_block_rows").over(earlier), F.lit(0)).alias("_block_offset"),
+    `part` must never decrease along `order` (never increase, with `descending`):
+    its first key, or something coarser where that key has too many values.
+    Only the rows of one part have to fit into a task; the table of parts,
+    with a count for each, is joined back after a size check."""
+    tagged = df.withColumn("_part", F.col(part) if isinstance(part, str) else part)
+    counts = tagged.groupBy(*partition_by, "_part").agg(F.count(F.lit(1)).alias("_rows"))
+    key = F.desc("_part") if descending else F.asc("_part")
+    earlier = Window.partitionBy(*partition_by).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        *[F.col(c).alias(f"_group_{i}") for i, c in enumerate(partition_by)], F.col("_part").alias("_of"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"),
     )
-    cond = [F.col("_range_part") == F.col("_blk_part")] + [
-        tagged[c].eqNullSafe(F.col(f"_grp_{i}")) for i, c in enumerate(partition_by)
-    ]
-    joined = join_small(tagged, blocks, cond)
-    position = F.col("_block_offset") + F.col("_range_seq") - F.col("_block_first")
-    return joined.select(*[tagged[c] for c in df.columns], position.alias(name))
+    same = F.col("_part").eqNullSafe(F.col("_of"))
+    for i, c in enumerate(partition_by):
+        same = same & F.col(c).eqNullSafe(F.col(f"_group_{i}"))
+    inside = Window.partitionBy(*partition_by, "_part").orderBy(*order)
+    position = (F.col("_start") + F.row_number().over(inside) - 1).cast("long")
+    return join_small(tagged, starts, same).withColumn(name, position).select(*df.columns, name)

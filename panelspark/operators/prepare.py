@@ -91,7 +91,7 @@ def market_data(imputed: DataFrame, start) -> DataFrame:
 
 def index_market_data(market: DataFrame) -> DataFrame:
     """Add the zero-based `Index` of each row in (Date, Symbol) order."""
-    numbered = row_positions(market, [F.col("Date").asc(), F.col("Symbol").asc()], name="Index")
+    numbered = row_positions(market, [F.col("Date").asc(), F.col("Symbol").asc()], part="Date", name="Index")
     return numbered.select("Index", LABEL, "Date", "Symbol")
 
 

@@ -113,7 +113,9 @@ def latest_per_id(items: DataFrame, order: str) -> DataFrame:
 
 
 def upsert_transactions(ledger: DataFrame, new: DataFrame) -> DataFrame:
-    """Put every new transaction under its Id; a new row replaces the old one."""
+    """Put every new transaction under its Id; a new row replaces the old one. One join, so
+    that the messages behind `new` are read once."""
     cols = TRANSACTION_SCHEMA.fieldNames()
-    kept = ledger.select(*cols).join(new.select("Id"), "Id", "left_anti")
-    return kept.unionByName(new.select(*cols))
+    old = ledger.select(F.lit(True).alias("_old"), *[F.col(c).alias(f"_{c}") for c in cols])
+    both = new.select(F.lit(True).alias("_new"), *cols).join(old, F.col("Id") == F.col("_Id"), "full_outer")
+    return both.select(*[F.when(F.col("_new"), F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in cols])

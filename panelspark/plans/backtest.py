@@ -12,7 +12,7 @@ from panelspark.operators import portfolio as pf
 from panelspark.operators import prepare as prep
 from panelspark.operators.numbering import row_positions
 from panelspark.plans import defaults as D
-from panelspark.plans.market import market_data as computed_market_data, panel
+from panelspark.plans.market import impute_group_mean, market_data as computed_market_data, panel
 from panelspark.schemas import LABEL
 from panelspark.session import materialize, work_dir
 from panelspark.sources import files
@@ -52,7 +52,7 @@ def attach_scores_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     market = prep.index_market_data(computed_market_data(spark, data_dir))
     ids = score_model_ids(spark, data_dir)
     listed = row_positions(scores(spark, data_dir), [F.col("Date").asc(), F.col("Symbol").asc()],
-                           partition_by=["model_id"], name="Index")
+                           part="Date", partition_by=["model_id"], name="Index")
     return pf.attach_scores_by_position(market, listed, ids)
 
 
@@ -171,6 +171,26 @@ def volume_momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.equity_curves(legs, by=())
 
 
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compounded return and Sharpe figure of each calendar year, per model and strategy, to see
+    whether an edge is stable. Market rows reach back to each model's first score, and
+    every year's curve starts afresh."""
+    landed = read_table(spark, data_dir, "model_scores")
+    started = materialize(landed.groupBy("model_id").agg(F.min("score_date").alias("_first")), "first-scores")
+    earliest = started.agg(F.min("_first")).first()[0]
+    rows = prep.market_data(impute_group_mean(spark, data_dir), earliest)
+    scored = pf.attach_scores(rows, scores(spark, data_dir), score_model_ids(spark, data_dir))
+    scored = materialize(scored.join(started, "model_id").where(F.col("Date") >= F.col("_first")), "attached")
+    by = ("model_id", "year")
+    legs = pf.leg_returns(scored, D.STOCKS_PER_LEG, MODEL).withColumn("year", F.year("Date"))
+    curves = materialize(pf.equity_curves(legs, by=by), "curves")
+    years = mt.curve_summary(curves, by).join(curves.groupBy(*by).agg(F.count(F.lit(1)).alias("dates")), list(by))
+    strategies = F.inline(F.array(*[
+        F.struct(F.lit(s).alias("strategy"), (F.col(f"final_{s}") - 1).alias("compounded_return"), F.col(f"sharpe_{s}").alias("sharpe"))
+        for s in mt.STRATEGIES]))
+    return years.select(*by, "dates", strategies).select(*by, "strategy", "dates", "compounded_return", "sharpe")
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models ranked by the long-short Sharpe figure of their backtest, next to
     the seeded random-pick average: model_id, rank (1 = best, ties by model_id),
@@ -186,6 +206,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(1).alias("_one"), F.col("LongShort").alias("random_sharpe"))
     board = wide.withColumn("_one", F.lit(1)).join(F.broadcast(random_sharpe), "_one", "left").drop("_one")
     board = board.withColumn("excess_sharpe", F.col("sharpe") - F.col("random_sharpe"))
-    ranked = row_positions(board, [F.col("sharpe").desc_nulls_last(), F.col("model_id").asc()], name="_pos")
+    ranked = row_positions(board, [F.col("sharpe").desc_nulls_last(), F.col("model_id").asc()], part="sharpe",
+                           descending=True, name="_pos")
     return ranked.select("model_id", (F.col("_pos") + 1).alias("rank"), "sharpe", "final_equity",
                          "random_sharpe", "excess_sharpe")

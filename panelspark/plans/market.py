@@ -103,9 +103,9 @@ def imputed_features_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the column manifest beside the split files and return it."""
+    """Write the split files and the manifest of their columns beside them; return the manifest."""
     path = f"{work_dir(spark, 'splits')}/splits"
-    files.write_manifest(spark, path)
+    _store_splits(spark, data_dir, path)
     names = files.read_manifest(spark, path)
     return spark.createDataFrame(list(enumerate(names)), "position int, name string")
 
@@ -114,13 +114,19 @@ def _dataset_columns() -> list[str]:
     return ["split", LABEL, "Date", "Symbol", *FEATURES]
 
 
+def _store_splits(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Scale and split the rows once, then write the three splits and their manifest from them."""
+    dataset = prep.time_split(minmax_scale(spark, data_dir), D.TRAIN_END, D.VALIDATION_END)
+    dataset = materialize(dataset.select(*_dataset_columns()), "scaled")
+    features = [c for c in dataset.columns if c not in ("split", LABEL, "Date", "Symbol")]
+    files.write_splits(dataset, path, features)
+    files.write_manifest(spark, path, [LABEL, *features])
+    return dataset
+
+
 def export_training_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three headerless splits and their manifest; return the split rows."""
-    path = f"{work_dir(spark, 'splits')}/splits"
-    dataset = prep.time_split(minmax_scale(spark, data_dir), D.TRAIN_END, D.VALIDATION_END)
-    files.write_manifest(spark, path)
-    files.write_splits(dataset, path)
-    return dataset.select(*_dataset_columns())
+    return _store_splits(spark, data_dir, f"{work_dir(spark, 'splits')}/splits")
 
 
 def prepare_dataset(spark: SparkSession, prices_path: str, out_path: str, train_end=D.TRAIN_END,
@@ -141,9 +147,10 @@ def prepare_dataset(spark: SparkSession, prices_path: str, out_path: str, train_
     market = prep.index_market_data(prep.market_data(stored, backtest_start))
     files.write_market_data(market, f"{out_path}/market_data")
     dataset = prep.time_split(prep.minmax_scale(stored), train_end, validation_end)
+    dataset = materialize(dataset.select(*_dataset_columns()), "scaled")  # read by each split
     files.write_manifest(spark, f"{out_path}/splits")
     files.write_splits(dataset, f"{out_path}/splits")
-    return dataset.select(*_dataset_columns())
+    return dataset
 
 
 def store_prices(spark: SparkSession, data_dir: str, path: str) -> None:

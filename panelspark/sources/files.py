@@ -140,6 +140,6 @@ def read_predictions(spark: SparkSession, path: str, by: tuple = ()) -> DataFram
     ).where(F.col("text").isNotNull())
     scored = lines.select(*by, "file_path", "line",
                           F.expr("try_cast(nullif(trim(text), '') AS double)").alias("Score"))
-    numbered = row_positions(scored, [F.col("file_path").asc(), F.col("line").asc()], partition_by=list(by),
-                             name="position")
+    numbered = row_positions(scored, [F.col("file_path").asc(), F.col("line").asc()], part="file_path",
+                             partition_by=list(by), name="position")
     return numbered.select(*by, "position", "Score", "file_path", "line")

@@ -126,3 +126,24 @@ def test_stacking_drops_only_days_with_every_field_missing(spark):
             ("A", dt.date(2020, 1, 3), 1.0, 1.0, 1.0, 1.0, 0.0, 0, "b", t)]
     got = sorted((r["Date"].day, r["Close"], r["Adj_Close"]) for r in stack_quotes(spark.createDataFrame(rows, QUOTES_SCHEMA)).collect())
     assert got == [(2, 5.0, None), (3, 1.0, 0.0), (3, 1.0, 0.0)]
+
+
+def test_a_years_backtest_equals_one_that_starts_with_it(spark):
+    """The market rows of the plain backtest start with 2019, so both have the same curves."""
+    from panelspark.plans import backtest
+
+    data = data_dir("sf0.01")
+
+    years = {(r.model_id, r.strategy): r for r in backtest.backtest_by_year(spark, data).where("year = 2019").collect()}
+    metrics = {(r.model_id, r.Metrics): r for r in backtest.metrics_table(spark, data).collect()}
+    assert years
+    for (model, strategy), row in years.items():
+        assert abs(row.compounded_return + 1 - metrics[model, "Final-Equity"][strategy]) < 1e-9
+        sharpe = metrics[model, "Sharpe"][strategy]
+        assert row.sharpe == sharpe or abs(row.sharpe - sharpe) < 1e-6
+
+
+def test_manifest_stands_beside_the_files_it_describes(spark):
+    data = data_dir("sf0.01")
+    listed = [r.name for r in market.write_manifest(spark, data).orderBy("position").collect()]
+    assert listed == [c for c in market.export_training_splits(spark, data).columns if c not in ("split", "Date", "Symbol")]

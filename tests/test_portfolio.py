@@ -103,13 +103,12 @@ def test_random_runs_do_not_depend_on_partitioning(spark):
 
 
 def test_attach_by_position_pads_shorter_side(spark):
-    from panelspark.operators.numbering import row_positions
-    from pyspark.sql import functions as F
+    from panelspark.operators.prepare import index_market_data
 
     market = spark.createDataFrame([(0.1, D1, "A"), (0.2, D1, "B"), (0.3, D2, "A")],
                                    "Log_Return double, Date date, Symbol string")
-    indexed = row_positions(market, [F.col("Date").asc(), F.col("Symbol").asc()], name="Index")
+    indexed = index_market_data(market)
     listed = spark.createDataFrame([("m", 0, 0.5)], "model_id string, Index long, Score double")
-    paired = pf.for_each_model(indexed, ["m"]).join(listed, ["model_id", "Index"], "full_outer")
+    paired = pf.attach_scores_by_position(indexed, listed)
     scores = {r["Index"]: r["Score"] for r in paired.collect()}
     assert scores == {0: 0.5, 1: None, 2: None}

@@ -22,13 +22,12 @@ def test_read_universe_files(spark, scratch):
     assert got == [(0, "AAA"), (1, "BBB"), (2, "NA"), (3, "CCC")]
 
 
-@pytest.mark.parametrize("parts", [1, 3, 16])
-def test_row_positions_match_a_window(spark, parts):
+@pytest.mark.parametrize("digits", [0, 1, 3])
+def test_row_positions_match_a_window(spark, digits):
     from pyspark.sql import Window
 
     df = spark.range(5000).select((F.col("id") % 7).alias("g"), F.sha2(F.col("id").cast("string"), 256).alias("k"))
-    numbered = row_positions(df, [F.col("k").asc()], partition_by=["g"], name="pos", num_partitions=parts,
-                             small_rows=0 if parts > 1 else 10**6)
+    numbered = row_positions(df, [F.col("k").asc()], F.substring("k", 1, digits), partition_by=["g"], name="pos")
     expected = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1)
     assert sorted(numbered.collect()) == sorted(expected.collect())
 
@@ -50,11 +49,11 @@ def test_small_side_over_the_limit_is_not_broadcast(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
-def test_row_positions_without_groups_across_ranges(spark):
+def test_row_positions_without_groups_across_parts(spark):
     df = spark.range(3000).select(F.sha2(F.col("id").cast("string"), 256).alias("k"))
-    numbered = row_positions(df, ["k"], name="pos", num_partitions=5, small_rows=0)
+    numbered = row_positions(df, [F.desc("k")], F.substring("k", 1, 2), name="pos", descending=True)
     got = [r["k"] for r in numbered.orderBy("pos").collect()]
-    assert got == sorted(got) and numbered.select("pos").distinct().count() == 3000
+    assert got == sorted(got, reverse=True) and numbered.select("pos").distinct().count() == 3000
 
 
 def test_salted_fallback_join_equals_broadcast_join(spark):
