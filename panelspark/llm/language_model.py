@@ -267,8 +267,11 @@ def document_scores(docs: DataFrame, learned) -> DataFrame:
     frequent = {int(w): k for k, w in enumerate(top["word"])}
     end_word = int(np.uint64(xxhash.xxh3_64_intdigest(END)).astype(np.int64))
     end = frequent.get(end_word, len(frequent) + form(END))
-    sample = (docs.where(F.col("learned") & (F.coalesce(F.length("text"), F.lit(0)) <= FITTED_CHARS))
-              .select(F.xxhash64("doc_id", "text").alias("at"), "text").orderBy("at").limit(FITTED_TEXTS).toPandas())
+    order = F.xxhash64("doc_id")
+    short = docs.where(F.col("learned") & (F.coalesce(F.length("text"), F.lit(0)) <= FITTED_CHARS))
+    chosen = short.where("doc_id is not null").select("doc_id", order.alias("at")).orderBy("at").limit(FITTED_TEXTS)
+    sample = (short.join(F.broadcast(chosen), "doc_id").select("at", "text").orderBy("at", "text")  # ids first, then their texts
+              .limit(FITTED_TEXTS).toPandas())
     tokens = [end]
     for text in sample["text"]:
         found = words(text)
@@ -292,16 +295,22 @@ def document_scores(docs: DataFrame, learned) -> DataFrame:
                 base = np.log10((count + 0.5) / (n + 0.5 * (distinct + 1)))
                 place = np.searchsorted(keys, word) if len(keys) else np.zeros(len(word), int)
                 hit = keys[np.minimum(place, len(keys) - 1)] == word if len(keys) else np.zeros(len(word), bool)
-                number = np.where(hit, places[np.minimum(place, len(keys) - 1)] if len(keys) else 0, len(keys) + forms)
+                number = np.where(hit, places[np.minimum(place, len(keys) - 1)] if len(keys) else 0, len(keys) + forms).astype(np.int32)
                 inside = np.where(hit, 0.0, np.log((count + 0.5) / rest[forms]))
                 tokens, lengths = np.frombuffer(chunk.tokens, "<i4"), np.asarray(chunk.lengths)
-                starts = np.cumsum([0, *lengths[:-1]])
-                numbers = number[tokens]
-                score = model.score(np.split(numbers, starts[1:]), end) + np.add.reduceat(inside[tokens], starts)
-                yield pd.DataFrame({
-                    "doc_id": pd.array([None if pd.isna(d) else int(d) for d in chunk.doc_ids], "Int64"), "learned": np.asarray(chunk.learned, bool),
-                    "n_tokens": lengths, "n_known": np.add.reduceat((count > 0)[tokens].astype(np.int64), starts), "train_tokens": n,
-                    "base_score": np.add.reduceat(base[tokens], starts), "score": score / np.log(10)})
+                ends = np.cumsum(lengths)
+                ids = pd.array([None if pd.isna(d) else int(d) for d in chunk.doc_ids], "Int64")
+                first = 0
+                while first < len(lengths):  # about 500,000 tokens at a time
+                    start = ends[first] - lengths[first]
+                    last = max(first + 1, int(np.searchsorted(ends, start + 500_000)))
+                    own, starts = tokens[start : ends[last - 1]], ends[first:last] - lengths[first:last] - start
+                    score = model.score(np.split(number[own], starts[1:]), end) + np.add.reduceat(inside[own], starts)
+                    yield pd.DataFrame({
+                        "doc_id": ids[first:last], "learned": np.asarray(chunk.learned, bool)[first:last],
+                        "n_tokens": lengths[first:last], "n_known": np.add.reduceat((count > 0)[own].astype(np.int64), starts),
+                        "train_tokens": n, "base_score": np.add.reduceat(base[own], starts), "score": score / np.log(10)})
+                    first = last
 
     return chunks.join(known, "chunk", "left").select(
         "doc_ids", "learned", "lengths", "tokens", "words", "forms", F.col("known.at").alias("at"), F.col("known.total").alias("total")
