@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.session import materialize
@@ -12,10 +12,13 @@ MOST_EPOCHS = 3
 #: Parts of each source's hash range; only the part in which its budget ends is sorted.
 KEY_BITS = 12
 
+#: ASCII white space, which separates words.
+SPACE = r"[\x20\x09-\x0D]"
+
 ADDED = ("size", "source_size", "target", "copies", "taken")
 
 
-def n_words(text) -> F.Column:
+def n_words(text: Column) -> Column:
     """Number of words between ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
@@ -44,17 +47,19 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     )
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_EPOCHS) -> DataFrame:
-    """How often the mix takes each document: `docs` with `size` (words), `source_size`,
-    `target` (words wanted from its source), `copies` and `taken` (words taken).
-    Columns of those names in `docs` are replaced.
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_EPOCHS, whole: bool = False) -> DataFrame:
+    """How much the mix takes of each document: `docs` with `size` (words), `source_size`,
+    `target` (words wanted from its source), `copies` (whole copies taken) and `taken`
+    (words taken). Columns of those names in `docs` are replaced.
 
     Every document gets a hash-random key. A source whose target is above its size is
-    taken whole as often as it fits; of the rest, documents are taken in key order up to
-    the one nearest the budget. Words are summed per source and part of the key range, the
+    taken whole as often as it fits; of the rest, documents are taken in key order until the
+    budget ends. The document in which it ends gives just the missing words, so a source is
+    less than a word off its target; with `whole`, it is taken if at least half of it fits,
+    and left out otherwise. Words are summed per source and part of the key range, the
     running sums over parts find the part in which the budget ends, and only that part is
-    sorted. Each row then compares its key with its source's last key, so texts are
-    never shuffled and a large source is never in one task.
+    sorted. Each row then compares its key with the one at which its source ends, so texts
+    are never shuffled and a large source is never in one task.
 
     The mix is the same on each run. Null texts have no words. Null sources are one source.
     Equal rows share a key and are taken alike; an empty table gives an empty one."""
@@ -67,7 +72,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     sources = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")), weights, most)
     epochs = F.when(F.col("source_size") > 0, F.least(F.lit(float(most)), F.floor(F.col("target") / F.col("source_size") + 1e-9)))
     sources = (sources.withColumn("epochs", F.coalesce(epochs, F.lit(1)).cast("int"))
-               .withColumn("budget", F.greatest(F.lit(0.0), F.col("target") - F.col("epochs") * F.col("source_size"))))
+               .withColumn("budget", F.greatest(F.lit(0), F.floor(F.col("target") - F.col("epochs") * F.col("source_size")))))
     sources = materialize(sources, "targets")
 
     own = sources.withColumnRenamed("source", "_source")
@@ -76,32 +81,42 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
         parts.withColumn("until", F.sum("part_size").over(by_source))
         .join(own.select("_source", "budget"), F.col("source").eqNullSafe(F.col("_source")))
         .where("until - part_size <= budget and budget < until and budget > 0")
-        .select("_source", F.col("part").alias("_part"), (F.col("until") - F.col("part_size")).alias("before"), "budget"),
+        .select("_source", F.col("part").alias("_part"), (F.col("budget") - F.col("until") + F.col("part_size")).alias("room")),
         "ends")
-    passed = F.sum("size").over(Window.partitionBy("source").orderBy("_key")) + F.col("before")
     last = (
         small.join(ends, F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part")))
-        .withColumn("passed", passed).where("passed - size / 2.0 <= budget")
-        .groupBy(F.col("source").alias("_last")).agg(F.max("_key").alias("last_key")))
-    # Where no document of the part fits, all keys below it are taken.
-    below = F.try_subtract(F.shiftleft("_part", 64 - KEY_BITS), F.lit(1))
-    cut = ends.join(last, F.col("_source").eqNullSafe(F.col("_last")), "left").select(
-        F.col("_source").alias("_cut"), F.coalesce("last_key", below).alias("last_key"))
-    plan = materialize(own.join(cut, F.col("_source").eqNullSafe(F.col("_cut")), "left").select(
-        "_source", "source_size", "target", "epochs", "last_key"), "mix")
-
-    more = F.coalesce((F.col("_key") <= F.col("last_key")).cast("int"), F.lit(0))
-    copies = F.least(F.lit(most), F.col("epochs") + more).cast("int")
+        .groupBy("source", "_key", "room").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
+        .withColumn("room", F.col("room") - F.sum("words").over(Window.partitionBy("source").orderBy("_key")) + F.col("words"))
+        .where("0 <= room and room < words")
+        .select(F.col("source").alias("_last"), F.col("_key").alias("last_key"), F.floor(F.col("room") / F.col("rows")).alias("last_words")))
+    plan = materialize(own.join(last, F.col("_source").eqNullSafe(F.col("_last")), "left").select(
+        "_source", "source_size", "target", "epochs", "last_key", "last_words"), "mix")
+
+    at_end = F.when(2 * F.col("last_words") >= F.col("size"), F.col("size")).otherwise(0) if whole else F.col("last_words")
+    more = F.when(F.col("_key") < F.col("last_key"), F.col("size")).when(F.col("_key") == F.col("last_key"), at_end).otherwise(0)
+    copies = F.col("epochs") + F.coalesce((F.col("_key") <= F.col("last_key")) & (F.col("_more") == F.col("size")), F.lit(False)).cast("int")
     return (
         keyed.join(plan, keyed["source"].eqNullSafe(plan["_source"]))
-        .withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size"))
+        .withColumn("_more", more).withColumn("copies", copies)
+        .withColumn("taken", F.col("epochs") * F.col("size") + F.col("_more"))
         .select(*columns, "size", "source_size", "target", "copies", "taken")
     )
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_EPOCHS) -> DataFrame:
-    """The mix itself: the rows of `docs`, each as often as it is taken."""
+def first_words(text: Column, number: Column) -> Column:
+    """The text up to its word of that number, with the white space between words as it is."""
+    inside = F.regexp_replace(text, rf"^{SPACE}+", "")
+    starts = F.split(inside, rf"(?<={SPACE})(?!{SPACE})")
+    return F.regexp_replace(F.array_join(F.slice(starts, F.lit(1), number.cast("int")), ""), rf"{SPACE}+$", "")
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_EPOCHS, whole: bool = False) -> DataFrame:
+    """The mix itself: the rows of `docs`, each as often as it is taken. The document in which a
+    source's budget ends comes once more with its first words only, unless `whole` is set."""
     own = {c: f"_own_{c}" for c in ADDED if c in docs.columns}
-    mixed = mix_sources(docs.withColumnsRenamed(own), weights, most)
-    repeated = F.explode(F.expr("array_repeat(0, copies)"))
-    return mixed.withColumn("_repeat", repeated).select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
+    mixed = mix_sources(docs.withColumnsRenamed(own), weights, most, whole)
+    rest = F.col("taken") - F.col("copies") * F.col("size")
+    words = F.array_repeat(F.col("size"), F.col("copies"))
+    mixed = mixed.withColumn("_words", F.explode(F.when(rest > 0, F.array_append(words, rest)).otherwise(words)))
+    text = F.when(F.col("_words") < F.col("size"), first_words(F.col("text"), F.col("_words"))).otherwise(F.col("text"))
+    return mixed.withColumn("text", text).select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
