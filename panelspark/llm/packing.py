@@ -6,6 +6,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -36,26 +37,21 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # ids of a space and the word
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.asarray(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        known, split = self.known, []
-        for text in texts:
-            if "  " in text:
-                split.append(None)
-            else:
-                first, *rest = text.split(" ")
-                split.append([first, *[" " + w for w in rest]])
-        new = list({w for words in split if words for w in words if w not in known})
-        known.update(zip(new, self._encode(new), strict=True))
-        return [b"".join(map(known.__getitem__, words)) if words is not None else self._encode([text])[0]
-                for text, words in zip(texts, split, strict=True)]
+        if len(self.known) > CACHED_WORDS:  # the words met first are mostly the frequent ones
+            self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
+        known = self.known
+        split = [[text] if "  " in text else text.split(" ") for text in texts]
+        starts = self._encode([words.pop(0) for words in split])
+        new = list(set().union(*split).difference(known))
+        known.update(zip(new, self._encode([" " + w for w in new]), strict=True))
+        return [start + b"".join(map(known.__getitem__, words)) for start, words in zip(starts, split, strict=True)]
 
 
 _encoders: dict[str, WordEncoder] = {}
