@@ -2,16 +2,20 @@
 
 State, all under one folder:
 
-- bars/: the raw bars of each symbol's latest batch, partitioned by Symbol;
-- index/version=<n>/: Symbol, rows, Symbol_idx after micro-batch n;
-- features/: the feature table, partitioned by Symbol.
+- bars/version=<n>/: the raw latest-batch bars of the symbols that micro-batch n brought;
+- features/version=<n>/: the feature rows of these symbols, without Symbol_idx;
+- index/version=<n>/: after micro-batch n, each symbol seen so far, the version that holds
+  its rows, its number of panel rows and its Symbol_idx;
+- done/: the numbers of finished micro-batches.
 
 A micro-batch rebuilds only the symbols it brings a batch for (their whole
-history, since a restated adjusted close changes old returns) and rewrites the
-Symbol_idx of symbols whose position moved. Progress is kept by the stream's
-checkpoint; every write of a micro-batch overwrites exactly what that batch
-owns, so a replay after a stop leaves the same tables. After any run the feature
-table equals the batch feature job over all quotes seen so far.
+history, since a restated adjusted close changes old returns). It writes only
+into folders of its own version and reads only finished versions, and it counts
+from the moment its number is in done/. So it can stop at any point: readers
+still see the table as it was, and the replay starts from the same state.
+After any run the feature table equals the batch feature job over all quotes
+seen so far. The state belongs to the stream's checkpoint: with a new
+checkpoint, start a new state folder.
 """
 
 from __future__ import annotations
@@ -23,74 +27,85 @@ from pyspark.sql import types as T
 from panelspark.operators import features as feat
 from panelspark.schemas import BAR_SCHEMA, FEATURE_SCHEMA, FEATURE_TABLE, QUOTES_SCHEMA
 from panelspark.session import join_small, materialize
-from panelspark.sources import files
 from panelspark.sources.quotes import latest_batch, name_bars, panel_from_bars
 
-INDEX_SCHEMA = T.StructType([
-    T.StructField("Symbol", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("Symbol_idx", T.DoubleType()),
-])
+SCHEMAS = {
+    "bars": BAR_SCHEMA,
+    "features": T.StructType([f for f in FEATURE_SCHEMA.fields if f.name != "Symbol_idx"]),
+    "index": T.StructType([
+        T.StructField("Symbol", T.StringType()),
+        T.StructField("stored", T.LongType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("Symbol_idx", T.DoubleType()),
+    ]),
+}
 START_VERSION = -1
 
 
-def _paths(state: str) -> dict[str, str]:
-    return {"bars": f"{state}/bars", "index": f"{state}/index", "features": f"{state}/features"}
+def _write_version(df: DataFrame, state: str, table: str, version: int) -> None:
+    df.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(f"{state}/{table}/version={version}")
+
+
+def _read_versions(spark: SparkSession, state: str, table: str) -> DataFrame:
+    return spark.read.schema(T.StructType([*SCHEMAS[table].fields, T.StructField("version", T.LongType())])).parquet(f"{state}/{table}")
+
+
+def _finish(spark: SparkSession, state: str, version: int) -> None:
+    spark.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{state}/done")
+
+
+def finished_version(spark: SparkSession, state: str) -> int:
+    """The number of the last finished micro-batch."""
+    return spark.read.schema("version long").parquet(f"{state}/done").agg(F.max("version")).first()[0]
 
 
 def start_state(spark: SparkSession, state: str) -> None:
     """Create empty state tables; existing state is left as it is."""
-    p = _paths(state)
-    spark.createDataFrame([], BAR_SCHEMA).write.mode("ignore").partitionBy("Symbol").parquet(p["bars"])
-    spark.createDataFrame([], FEATURE_SCHEMA).write.mode("ignore").partitionBy("Symbol").parquet(p["features"])
-    spark.createDataFrame([], INDEX_SCHEMA).write.mode("ignore").parquet(f"{p['index']}/version={START_VERSION}")
+    for table, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{state}/{table}/version={START_VERSION}")
+    _finish(spark, state, START_VERSION)
+
+
+def read_index(spark: SparkSession, state: str) -> DataFrame:
+    """The symbols of the last finished version. Those whose latest batch has no
+    valid day have neither rows nor Symbol_idx."""
+    last = finished_version(spark, state)
+    return _read_versions(spark, state, "index").where(F.col("version") == last).drop("version")
 
 
-def read_index(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
-    """The symbol index of the latest version (before `before`, when given)."""
-    schema = T.StructType(INDEX_SCHEMA.fields + [T.StructField("version", T.LongType())])
-    versions = spark.read.schema(schema).parquet(_paths(state)["index"])
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    last = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == last).select(*INDEX_SCHEMA.fieldNames())
+def _current(spark: SparkSession, state: str, table: str, symbols: DataFrame) -> DataFrame:
+    """The current rows of `symbols` (rows of the index), with the other columns of `symbols`."""
+    return join_small(_read_versions(spark, state, table), symbols.withColumnRenamed("stored", "version"), ["Symbol", "version"])
 
 
 def read_refreshed_features(spark: SparkSession, state: str) -> DataFrame:
-    """The current feature table: stored features of the symbols in the current
-    index. A symbol whose latest batch has no valid day has no panel rows; its
-    older feature folder stays on disk but is no longer part of the table."""
-    current = read_index(spark, state).select("Symbol")
-    return join_small(files.read_features(spark, _paths(state)["features"]), current, "Symbol", "left_semi")
+    """The current feature table."""
+    symbols = read_index(spark, state).where("Symbol_idx is not null").drop("rows")
+    return _current(spark, state, "features", symbols).select(*FEATURE_TABLE)
 
 
 def refresh_batch(new_quotes: DataFrame, batch_id: int, state: str) -> None:
-    """Apply one micro-batch of landed quotes to the state tables."""
+    """Apply one micro-batch of landed quotes to the state tables; a finished one changes nothing."""
     spark = new_quotes.sparkSession
-    p = _paths(state)
+    if batch_id <= finished_version(spark, state):
+        return
     new = materialize(name_bars(new_quotes), "refresh-input")
     touched = new.select("Symbol").distinct()
-    stored = join_small(spark.read.schema(BAR_SCHEMA).parquet(p["bars"]), touched, "Symbol", "left_semi")
-    bars = materialize(latest_batch(stored.select(*BAR_SCHEMA.fieldNames()).unionByName(new)).dropDuplicates(),
-                       "refresh-bars")
-    panel = panel_from_bars(bars)
-
-    previous = materialize(read_index(spark, state, before=batch_id), "refresh-previous-index")
-    counts = previous.select("Symbol", "rows").join(touched, "Symbol", "left_anti").unionByName(
-        feat.symbol_counts(panel))
-    index = materialize(feat.index_counts(counts), "refresh-index")
-
-    moved = (index.alias("n").join(previous.alias("o"), "Symbol", "left")
-             .where(F.col("o.Symbol_idx").isNull() | (F.col("n.Symbol_idx") != F.col("o.Symbol_idx")))
-             .select("Symbol").join(touched, "Symbol", "left_anti"))
-    kept = join_small(files.read_features(spark, p["features"]), moved, "Symbol", "left_semi").drop("Symbol_idx")
-    reindexed = kept.join(index.select("Symbol", "Symbol_idx"), "Symbol").select(*FEATURE_TABLE)
-    rebuilt = feat.build_features(panel, index=index).select(*FEATURE_TABLE)
-    changed = materialize(rebuilt.unionByName(reindexed), "refresh-features")
-
-    files.write_features(changed, p["features"])
-    files.write_by_symbol(bars.select(*BAR_SCHEMA.fieldNames()), p["bars"])
-    index.write.mode("overwrite").parquet(f"{p['index']}/version={batch_id}")
+    previous = read_index(spark, state)
+    stored = _current(spark, state, "bars", previous.join(touched, "Symbol", "left_semi").select("Symbol", "stored"))
+    bars = latest_batch(stored.select(*BAR_SCHEMA.fieldNames()).unionByName(new)).dropDuplicates()
+    _write_version(bars, state, "bars", batch_id)
+    panel = panel_from_bars(_read_versions(spark, state, "bars").where(F.col("version") == batch_id).drop("version"))
+
+    kept = previous.join(touched, "Symbol", "left_anti").select("Symbol", "stored", "rows")
+    changed = touched.withColumn("stored", F.lit(batch_id).cast("long")).join(feat.symbol_counts(panel), "Symbol", "left")
+    symbols = materialize(kept.unionByName(changed), "refresh-symbols")
+    numbers = feat.index_counts(symbols.where("rows is not null").select("Symbol", "rows")).select("Symbol", "Symbol_idx")
+    _write_version(symbols.join(numbers, "Symbol", "left"), state, "index", batch_id)
+
+    index = touched.withColumn("Symbol_idx", F.lit(None).cast("double"))  # joined in when the table is read
+    _write_version(feat.build_features(panel, index=index), state, "features", batch_id)
+    _finish(spark, state, batch_id)
 
 
 def stream_refresh(spark: SparkSession, quotes_path: str, state: str, checkpoint: str,

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from panelspark.operators import signals as sg
 from panelspark.streaming import ledger as lg
 from tests.support import data_dir
@@ -139,3 +141,35 @@ def test_refresh_drops_symbol_whose_latest_batch_is_empty(spark, scratch):
     expected = feat.build_features(price_panel(spark.createDataFrame(first + second, QUOTES_SCHEMA)))
     assert sorted(r["Symbol"] for r in got.select("Symbol").distinct().collect()) == ["A"]
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_refresh_may_stop_at_any_write(spark, scratch, monkeypatch):
+    """Made-up bars: the second download restates A and adds C, which moves the index of B."""
+    from panelspark.operators import features as feat
+    from panelspark.schemas import QUOTES_SCHEMA
+    from panelspark.sources.quotes import price_panel
+    from panelspark.streaming import refresh as rf
+
+    def bars(sym, days, price, batch, hour):
+        return [(sym, dt.date(2020, 1, d), *(price + d,) * 5, 100, batch, dt.datetime(2020, 2, 1, hour)) for d in range(1, days + 1)]
+
+    first = spark.createDataFrame(bars("A", 5, 10.0, "a1", 1) + bars("B", 4, 20.0, "b1", 1), QUOTES_SCHEMA)
+    second = spark.createDataFrame(bars("A", 6, 11.0, "a2", 2) + bars("C", 5, 30.0, "c1", 2), QUOTES_SCHEMA)
+    before, after = (sorted(feat.build_features(price_panel(q)).collect(), key=str) for q in (first, first.union(second)))
+    state, write = f"{scratch}/state", rf._write_version
+    rf.start_state(spark, state)
+    rf.refresh_batch(first, 0, state)
+    for stop_at in ("bars", "index", "features"):
+        def stopping(df, folder, table, version):
+            write(df.limit(1) if table == stop_at else df, folder, table, version)
+            if table == stop_at:
+                raise InterruptedError(table)
+
+        monkeypatch.setattr(rf, "_write_version", stopping)
+        with pytest.raises(InterruptedError):
+            rf.refresh_batch(second, 1, state)
+        assert sorted(rf.read_refreshed_features(spark, state).collect(), key=str) == before
+    monkeypatch.setattr(rf, "_write_version", write)
+    for _ in range(2):
+        rf.refresh_batch(second, 1, state)
+        assert sorted(rf.read_refreshed_features(spark, state).collect(), key=str) == after
