@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelspark.operators.numbering import row_positions
 from panelspark.operators.portfolio import equity_curves, leg_returns_from, long_leg, short_leg
 from panelspark.operators.metrics import average_metrics, metrics_table
+from panelspark.session import materialize
 
 
 def pick_key(seed: int, run: str = "Simulation", date: str = "Date", symbol: str = "Symbol") -> Column:
@@ -64,7 +65,8 @@ def per_run_metrics(market: DataFrame, n: int = 5, runs: int = 5, seed: int = 42
 
 def random_baseline(market: DataFrame, n: int = 5, runs: int = 5, seed: int = 42):
     """All run curves and the metrics averaged over runs."""
-    curves = random_equity_curves(market, n, runs, seed)
+    legs = materialize(random_legs(market, n, runs, seed), "random-legs")  # ranked once for curves and metrics
+    curves = equity_curves(legs, by=("Simulation",))
     return curves, average_metrics(metrics_table(curves, by=("Simulation",)))
 
 

@@ -58,9 +58,9 @@ def metrics_table(curves: DataFrame, by: Sequence[str] = ("model_id",), strategi
     return s.select(*by, stacked)
 
 
-def average_metrics(per_run: DataFrame, strategies=STRATEGIES) -> DataFrame:
+def average_metrics(per_run: DataFrame, strategies=STRATEGIES, by: Sequence[str] = ()) -> DataFrame:
     """Mean of each metric over runs, nulls skipped (so Sharpe is a mean of ratios)."""
-    return per_run.groupBy("Metrics").agg(*[F.avg(c).alias(c) for c in strategies])
+    return per_run.groupBy(*by, "Metrics").agg(*[F.avg(c).alias(c) for c in strategies])
 
 
 def compare_metrics(model: DataFrame, random: DataFrame, strategies=STRATEGIES) -> DataFrame:

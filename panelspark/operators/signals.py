@@ -9,7 +9,7 @@ with the same Id, so repeating it changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.ticks import (
@@ -119,3 +119,24 @@ def upsert_transactions(ledger: DataFrame, new: DataFrame) -> DataFrame:
     old = ledger.select(F.lit(True).alias("_old"), *[F.col(c).alias(f"_{c}") for c in cols])
     both = new.select(F.lit(True).alias("_new"), *cols).join(old, F.col("Id") == F.col("_Id"), "full_outer")
     return both.select(*[F.when(F.col("_new"), F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in cols])
+
+
+def daily_profit(transactions: DataFrame) -> DataFrame:
+    """Position, cash and profit per Symbol and UTC day with at least one transaction.
+
+    Every symbol starts without position and cash, and there are no costs. The position is
+    valued at the day's latest price (ties: greatest Id). Transactions are summed by day
+    before the running totals, so a symbol's group is as long as the calendar."""
+    bought = F.when(F.col("Type") == "buy", F.col("Quantity")).otherwise(0)
+    sold = F.when(F.col("Type") == "sell", F.col("Quantity")).otherwise(0)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("Timestamp") / 86400).cast("int"))
+    daily = transactions.where("Symbol is not null").groupBy("Symbol", day.alias("day")).agg(
+        F.coalesce(F.sum(bought), F.lit(0)).alias("bought"), F.coalesce(F.sum(sold), F.lit(0)).alias("sold"),
+        F.coalesce(F.sum(F.col("Price") * (sold - bought).cast("decimal(19,0)")), F.lit(0)).cast("decimal(38,4)").alias("_flow"),
+        F.max_by("Price", F.struct("Timestamp", "Id")).alias("last_price"))
+    so_far = Window.partitionBy("Symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = daily.withColumn("position", F.sum(F.col("bought") - F.col("sold")).over(so_far)).withColumn(
+        "cash", F.sum("_flow").over(so_far).cast("decimal(38,4)"))
+    value = (F.col("last_price") * F.col("position").cast("decimal(19,0)")).cast("decimal(38,4)")
+    return held.select("Symbol", "day", "bought", "sold", "position", "cash", "last_price",
+                       (F.col("cash") + value).cast("decimal(38,4)").alias("profit"))

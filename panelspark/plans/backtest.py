@@ -10,9 +10,12 @@ from panelspark.operators import features as feat
 from panelspark.operators import metrics as mt
 from panelspark.operators import portfolio as pf
 from panelspark.operators import prepare as prep
+from panelspark.operators import requested
 from panelspark.operators.numbering import row_positions
 from panelspark.plans import defaults as D
-from panelspark.plans.market import impute_group_mean, market_data as computed_market_data, panel
+from panelspark.plans.ingest import members
+from panelspark.plans.market import market_data as computed_market_data, panel, realised_returns
+from panelspark.plans.trading import accepted_requests
 from panelspark.schemas import LABEL
 from panelspark.session import materialize, work_dir
 from panelspark.sources import files
@@ -21,8 +24,10 @@ from panelspark.sources.tables import read_table
 MODEL = ("model_id", "Date")
 
 
-def scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.latest_scores(read_table(spark, data_dir, "model_scores"))
+def scores(spark: SparkSession, data_dir: str, start=None) -> DataFrame:
+    """Latest scores per model, date and symbol; with `start`, earlier dates are not read."""
+    landed = read_table(spark, data_dir, "model_scores")
+    return pf.latest_scores(landed if start is None else landed.where(F.col("score_date") >= F.lit(prep.as_date(start))))
 
 
 def score_model_ids(spark: SparkSession, data_dir: str) -> list[str]:
@@ -38,8 +43,8 @@ def market_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def attached(spark: SparkSession, data_dir: str, market: DataFrame | None = None) -> DataFrame:
     """Market rows with each model's score, stored once for the two legs to read."""
     market = market_data(spark, data_dir) if market is None else market
-    return materialize(pf.attach_scores(market, scores(spark, data_dir), score_model_ids(spark, data_dir)),
-                       "attached")
+    return materialize(pf.attach_scores(market, scores(spark, data_dir, D.BACKTEST_START),
+                                        score_model_ids(spark, data_dir)), "attached")
 
 
 def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +98,7 @@ def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and market date: market rows, rows with a score from the model,
     and the model's scores that date whose symbol has no market row."""
     market = market_data(spark, data_dir).select("Date", "Symbol")
-    sc = scores(spark, data_dir)
+    sc = scores(spark, data_dir, D.BACKTEST_START)
     per_date = market.groupBy("Date").agg(F.count(F.lit(1)).alias("market_rows"))
     matched = sc.join(market, ["Date", "Symbol"], "inner").groupBy(*MODEL).agg(
         F.count("Score").alias("scored_rows"))
@@ -111,7 +116,7 @@ def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_backtest(market: DataFrame, score_table: DataFrame, n: int, ids) -> tuple[DataFrame, DataFrame]:
     """Scores attached by key to the market rows -> legs -> curves -> metrics."""
     legs = pf.leg_returns(materialize(pf.attach_scores(market, score_table, ids), "attached"), n, MODEL)
-    curves = pf.equity_curves(legs)
+    curves = pf.equity_curves(materialize(legs, "legs"))  # ranked once for curves and metrics
     return curves, mt.metrics_table(curves)
 
 
@@ -124,7 +129,7 @@ def backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     files.write_market_data(prep.index_market_data(computed_market_data(spark, data_dir)), f"{root}/market_data")
     stored = files.read_market_data(spark, f"{root}/market_data")
     market = prep.market_data(stored, D.BACKTEST_START)
-    curves, metrics = run_backtest(market, scores(spark, data_dir), D.STOCKS_PER_LEG,
+    curves, metrics = run_backtest(market, scores(spark, data_dir, D.BACKTEST_START), D.STOCKS_PER_LEG,
                                    score_model_ids(spark, data_dir))
     files.write_results(metrics, curves, f"{root}/results", "real")
     return files.read_metrics(spark, f"{root}/results", "real", ("model_id",))
@@ -155,7 +160,7 @@ def random_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_vs_random(spark: SparkSession, data_dir: str) -> DataFrame:
     market = market_data(spark, data_dir)
-    _, model = run_backtest(market, scores(spark, data_dir), D.STOCKS_PER_LEG,
+    _, model = run_backtest(market, scores(spark, data_dir, D.BACKTEST_START), D.STOCKS_PER_LEG,
                             score_model_ids(spark, data_dir))
     _, random = rb.random_baseline(market, D.STOCKS_PER_LEG, D.RANDOM_RUNS, D.RANDOM_SEED)
     return mt.compare_metrics(model, random)
@@ -178,7 +183,7 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_table(spark, data_dir, "model_scores")
     started = materialize(landed.groupBy("model_id").agg(F.min("score_date").alias("_first")), "first-scores")
     earliest = started.agg(F.min("_first")).first()[0]
-    rows = prep.market_data(impute_group_mean(spark, data_dir), earliest)
+    rows = prep.market_data(realised_returns(spark, data_dir), earliest)
     scored = pf.attach_scores(rows, scores(spark, data_dir), score_model_ids(spark, data_dir))
     scored = materialize(scored.join(started, "model_id").where(F.col("Date") >= F.col("_first")), "attached")
     by = ("model_id", "year")
@@ -191,12 +196,27 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return years.select(*by, "dates", strategies).select(*by, "strategy", "dates", "compounded_return", "sharpe")
 
 
+def requested_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest each accepted request with its own universe, start, stocks per leg and random
+    runs. Metrics and curves are also written, by model, under `real` and `simul`."""
+    landed = read_table(spark, data_dir, "model_scores")
+    listed = members(spark, data_dir).select("universe", "Symbol").distinct()
+    real, simul = requested.request_backtests(
+        accepted_requests(spark, data_dir), listed, realised_returns(spark, data_dir), landed, D.RANDOM_SEED)
+    root = work_dir(spark, "requested")
+    for prefix, (curves, metrics) in (("real", real), ("simul", simul)):
+        files.write_results(metrics, curves, f"{root}/results", prefix, by=("model_id",))
+    both = real[1].withColumn("prefix", F.lit("real")).unionByName(simul[1].withColumn("prefix", F.lit("simul")))
+    return both.select("request_id", "model_id", "backtest_start", "prefix", "Metrics", *mt.STRATEGIES)
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models ranked by the long-short Sharpe figure of their backtest, next to
     the seeded random-pick average: model_id, rank (1 = best, ties by model_id),
     sharpe, final_equity, random_sharpe, excess_sharpe."""
     market = market_data(spark, data_dir)
-    _, model = run_backtest(market, scores(spark, data_dir), D.STOCKS_PER_LEG, score_model_ids(spark, data_dir))
+    _, model = run_backtest(market, scores(spark, data_dir, D.BACKTEST_START), D.STOCKS_PER_LEG,
+                            score_model_ids(spark, data_dir))
     _, random = rb.random_baseline(market, D.STOCKS_PER_LEG, D.RANDOM_RUNS, D.RANDOM_SEED)
     wide = model.groupBy("model_id").agg(
         F.max(F.when(F.col("Metrics") == "Sharpe", F.col("LongShort"))).alias("sharpe"),

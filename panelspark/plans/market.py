@@ -84,8 +84,14 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("split", "Date", "Symbol")
 
 
+def realised_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imputed feature table's label and keys, without computing any feature."""
+    returns = feat.log_returns(panel(spark, data_dir)).select(LABEL, "Date", "Symbol")
+    return prep.impute_group_mean(returns, [LABEL])
+
+
 def market_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.market_data(impute_group_mean(spark, data_dir), D.BACKTEST_START)
+    return prep.market_data(realised_returns(spark, data_dir), D.BACKTEST_START)
 
 
 def write_market_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelspark.operators.numbering import row_positions
+from panelspark.operators.prepare import model_matrix, sort_panel
 from panelspark.schemas import (
     FEATURE_SCHEMA, FEATURE_TABLE, FEATURES, LABEL, MARKET_SCHEMA, PRICE_SCHEMA, SPLITS, STRATEGIES,
 )
@@ -90,8 +92,8 @@ def write_splits(df: DataFrame, path: str, features=FEATURES) -> None:
     ascending Date order; nulls are empty fields. Rows are sorted by (Date,
     Symbol) so that the range shuffle can split a date across tasks."""
     for split in SPLITS:
-        part = df.where(F.col("split") == split).orderBy("Date", "Symbol")
-        part.select(LABEL, *features).write.mode("overwrite").option("header", False).csv(f"{path}/{split}")
+        part = sort_panel(df.where(F.col("split") == split))
+        model_matrix(part, features).write.mode("overwrite").option("header", False).csv(f"{path}/{split}")
 
 
 def read_split(spark: SparkSession, path: str, split: str) -> DataFrame:
@@ -101,10 +103,11 @@ def read_split(spark: SparkSession, path: str, split: str) -> DataFrame:
     return spark.read.schema(schema).option("header", False).csv(f"{path}/{split}")
 
 
-def write_results(metrics: DataFrame, equity: DataFrame, path: str, prefix: str = "real") -> None:
-    """Write the metrics and equity tables of a backtest under `prefix`."""
-    metrics.write.mode("overwrite").option("header", True).csv(f"{path}/{prefix}_metrics")
-    equity.write.mode("overwrite").option("header", True).csv(f"{path}/{prefix}_equity")
+def write_results(metrics: DataFrame, equity: DataFrame, path: str, prefix: str = "real", by: tuple = ()) -> None:
+    """Write the metrics and equity tables of a backtest under `prefix`; with `by`, one folder per value."""
+    for table, name in ((metrics, "metrics"), (equity, "equity")):
+        writer = (table.repartition(*by) if by else table).write.mode("overwrite").option("header", True)
+        (writer.partitionBy(*by) if by else writer).csv(f"{path}/{prefix}_{name}")
 
 
 def read_metrics(spark: SparkSession, path: str, prefix: str = "real", keys=()) -> DataFrame:
@@ -128,18 +131,12 @@ def read_predictions(spark: SparkSession, path: str, by: tuple = ()) -> DataFram
     """Read headerless score files under `path` as one Score column in file and
     line order: `position` counts lines from 0 across the files (in path order)
     within each `by` group (partition folders such as model_id=...). An empty
-    line is a missing score. Each score file is read whole; files are the part
-    files of a Spark write, so none grows beyond one task's share."""
-    from panelspark.operators.numbering import row_positions
-
-    files = spark.read.text(path, wholetext=True).select(
-        *by, F.col("_metadata.file_path").alias("file_path"), "value")
-    lines = files.select(
-        *by, "file_path",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), r"\r?\n")).alias("line", "text"),
-    ).where(F.col("text").isNotNull())
-    scored = lines.select(*by, "file_path", "line",
-                          F.expr("try_cast(nullif(trim(text), '') AS double)").alias("Score"))
-    numbered = row_positions(scored, [F.col("file_path").asc(), F.col("line").asc()], part="file_path",
-                             partition_by=list(by), name="position")
-    return numbered.select(*by, "position", "Score", "file_path", "line")
+    line is a missing score. Files of any size are read in blocks: lines are numbered
+    within their block, and blocks are put in order by file and start."""
+    lines = spark.read.text(path).select(
+        *by, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.expr("try_cast(nullif(trim(value), '') AS double)").alias("Score"))
+    numbered = row_positions(lines, [F.col(c).asc() for c in ("file_path", "block", "line")],
+                             part=F.struct("file_path", "block"), partition_by=list(by), name="position")
+    return numbered.select(*by, "position", "Score", "file_path")
