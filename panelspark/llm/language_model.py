@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -17,9 +17,12 @@ from panelspark.session import materialize
 
 #: Words with a probability of their own; the others share one class for each of FORMS word forms.
 FREQUENT, CLASSES, FORMS = 2_000, 40, 32
-HIDDEN, WINDOW, STREAMS = 32, 32, 64
-#: Documents that the model is fitted on at most, and the longest of them.
-FITTED_TEXTS, FITTED_CHARS, FITTED_TOKENS = 3_000, 20_000, 600_000
+HIDDEN, WINDOW, STREAMS = 32, 32, 256
+#: Rounds of training, after each of which the copies of the weights are averaged. All learned tokens are
+#: read once; up to PASSES times while that is at most REPEATED_TOKENS.
+ROUNDS, PASSES, REPEATED_TOKENS = 8, 4, 2_400_000
+#: Learned tokens for each copy of the weights at least, if there are as many, and weights averaged together.
+COPY_TOKENS, WEIGHTS_PIECE = 500_000, 1_024
 #: Tokens that one chunk of documents holds at most (a single longer document is a chunk).
 CHUNK_TOKENS = 4_000_000
 END = b""
@@ -115,6 +118,10 @@ class LanguageModel:
         return cls(np.append(starts, len(counts)), draw(n, 3 * h), draw(h, 3 * h), np.zeros(3 * h, np.float32), draw(h, len(mass)) * 0.1,
                    np.log(mass / mass.sum()).astype(np.float32), draw(len(counts), h) * 0.1, np.log(counts + 0.5).astype(np.float32))
 
+    def weights(self) -> list[np.ndarray]:
+        """All that training changes, in place."""
+        return [self.inputs, self.state, self.bias, self.to_class, self.class_bias, self.to_word, self.word_bias]
+
     def classes(self) -> np.ndarray:
         """The class of each token number."""
         own = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
@@ -173,65 +180,115 @@ class LanguageModel:
         return out
 
 
-def train(model: LanguageModel, tokens: np.ndarray, end: int, epochs: int = 4) -> None:
-    """Truncated backpropagation through time: the tokens run in parallel streams whose state,
-    but not its gradient, is carried from window to window. An end token clears it."""
-    h, width = HIDDEN, max(1, min(STREAMS, len(tokens) // (2 * WINDOW)))
-    length = len(tokens) // width
-    if length < 2:
-        return
-    streams = tokens[: width * length].reshape(width, length).T
-    names = ("inputs", "state", "bias", "to_class", "class_bias", "to_word", "word_bias")
-    moments = {n: (np.zeros_like(getattr(model, n)), np.zeros_like(getattr(model, n))) for n in names}
-    group, count = model.classes(), 0
-    for epoch in range(epochs):
+def train(model: LanguageModel, runs: Iterable[np.ndarray], end: int, rate: float) -> int:
+    """One pass over runs of whole documents, by truncated backpropagation through time: the tokens of
+    a run stand in parallel streams whose state, but not its gradient, is carried from window to
+    window. An end token clears it. Returns the number of tokens."""
+    h, group, count, total = HIDDEN, model.classes(), 0, 0
+    weights = model.weights()
+    moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
+    for tokens in runs:
+        if not len(tokens):
+            continue
+        total += len(tokens)
+        width = max(1, min(STREAMS, len(tokens) // (8 * WINDOW)))  # at least eight steps, in a long enough run
+        length = -(-len(tokens) // width)  # the last stream is filled up from the start of the run
+        before_all, wanted_all = (np.resize(t, width * length).reshape(width, length).T for t in (np.append(end, tokens[:-1]), tokens))
         hidden = np.zeros((width, h), np.float32)
-        rate = 0.01 * (1 - epoch / epochs) + 0.001
-        for at in range(0, length - 1, WINDOW):
-            given, wanted = streams[at : at + WINDOW][: length - 1 - at], streams[at + 1 : at + WINDOW + 1]
+        for at in range(0, length, WINDOW):
+            given, wanted = before_all[at : at + WINDOW], wanted_all[at : at + WINDOW]
             trace = []
             for token in given:
-                before = np.where((token == end)[:, None], 0, hidden).astype(np.float32)
+                before = hidden * (token != end)[:, None].astype(np.float32)
                 hidden, *rest = model.step(token, before)
-                trace.append((before, *rest))
-                trace[-1] = (hidden, *trace[-1])
+                trace.append((hidden, before, *rest))
             flat, target = np.concatenate([t[0] for t in trace]), wanted.ravel()
-            slope = {n: np.zeros_like(getattr(model, n)) for n in names}
             error = _softmax(flat @ model.to_class + model.class_bias)
             error[np.arange(len(target)), group[target]] -= 1
             error /= len(target)
-            slope["to_class"], slope["class_bias"] = flat.T @ error, error.sum(axis=0)
             back = error @ model.to_class.T
+            to_word, word_bias = np.zeros_like(model.to_word), np.zeros_like(model.word_bias)
+            order = np.argsort(group[target], kind="stable")
+            edges = np.searchsorted(group[target][order], np.arange(len(model.starts)))
             for c in range(len(model.starts) - 1):
                 first, last = model.starts[c], model.starts[c + 1]
-                rows = np.flatnonzero(group[target] == c)
+                rows = order[edges[c] : edges[c + 1]]
                 if last - first > 1 and len(rows):
-                    inner = _softmax(flat[rows] @ model.to_word[first:last].T + model.word_bias[first:last])
+                    own = flat[rows]
+                    inner = _softmax(own @ model.to_word[first:last].T + model.word_bias[first:last])
                     inner[np.arange(len(rows)), target[rows] - first] -= 1
                     inner /= len(target)
-                    slope["to_word"][first:last], slope["word_bias"][first:last] = inner.T @ flat[rows], inner.sum(axis=0)
+                    to_word[first:last], word_bias[first:last] = inner.T @ own, inner.sum(axis=0)
                     back[rows] += inner @ model.to_word[first:last]
             back, later = back.reshape(len(given), width, h), np.zeros((width, h), np.float32)
+            into, inner = np.empty((2, len(given), width, 3 * h), np.float32)
             for t in range(len(given) - 1, -1, -1):
                 _, before, keep, reset, new, own = trace[t]
                 flow = back[t] + later
                 d_new = flow * (1 - keep) * (1 - new * new)
-                d_keep = flow * (before - new) * keep * (1 - keep)
-                d_reset = d_new * own * reset * (1 - reset)
-                into = np.concatenate([d_keep, d_reset, d_new], axis=1)
-                inner = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-                np.add.at(slope["inputs"], given[t], into)
-                slope["bias"] += into.sum(axis=0)
-                slope["state"] += before.T @ inner
-                later = np.where((given[t] == end)[:, None], 0, flow * keep + inner @ model.state.T)
+                into[t, :, :h] = flow * (before - new) * keep * (1 - keep)
+                into[t, :, h : 2 * h] = d_new * own * reset * (1 - reset)
+                into[t, :, 2 * h :] = d_new
+                inner[t, :, : 2 * h], inner[t, :, 2 * h :] = into[t, :, : 2 * h], d_new * reset
+                later = (flow * keep + inner[t] @ model.state.T) * (given[t] != end)[:, None].astype(np.float32)
+            into, inner = into.reshape(-1, 3 * h), inner.reshape(-1, 3 * h)
+            order = np.argsort(given.ravel(), kind="stable")
+            seen, firsts = np.unique(given.ravel()[order], return_index=True)
+            inputs = np.zeros_like(model.inputs)
+            inputs[seen] = np.add.reduceat(into[order], firsts)
+            slopes = [inputs, np.concatenate([t[1] for t in trace]).T @ inner, into.sum(axis=0), flat.T @ error, error.sum(axis=0), to_word, word_bias]
             count += 1
-            norm = np.sqrt(sum(float((s * s).sum()) for s in slope.values()))
-            for n in names:
-                own = slope[n] * min(1.0, 1.0 / max(norm, 1e-9))
-                one, two = moments[n]
-                one += 0.1 * (own - one)
-                two += 0.01 * (own * own - two)
-                getattr(model, n)[...] -= rate * (one / (1 - 0.9**count)) / (np.sqrt(two / (1 - 0.99**count)) + 1e-8)
+            norm = np.sqrt(sum(float(np.vdot(s, s)) for s in slopes))
+            for weight, slope, (one, two) in zip(weights, slopes, moments, strict=True):
+                slope *= np.float32(min(1.0, 1.0 / max(norm, 1e-9)))
+                one += np.float32(0.1) * (slope - one)
+                two += np.float32(0.01) * (slope * slope - two)
+                weight -= np.float32(rate / (1 - 0.9**count)) * one / (np.sqrt(two * np.float32(1 / (1 - 0.99**count))) + np.float32(1e-8))
+    return total
+
+
+def train_on_chunks(model: LanguageModel, chunks: DataFrame, number: Callable, end: int, n: int) -> None:
+    """Train on all `n` learned tokens of the stored chunks; `number` gives the token numbers of words and forms.
+
+    In each round every task trains a copy of the weights on the next share of the learned documents of its
+    chunks. The copies are averaged by number of tokens, piece by piece, in Spark."""
+    passes = int(np.clip(REPEATED_TOKENS // max(n, 1), 1, PASSES))
+    chunks = chunks.select("learned", "lengths", "tokens", "words", "forms").coalesce(max(1, n // COPY_TOKENS))
+
+    def documents(batches: Iterable[pd.DataFrame], turn: int) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for chunk in batch.itertuples():
+                lengths = np.asarray(chunk.lengths, np.int64)
+                own = np.where(np.asarray(chunk.learned, bool), lengths, 0)
+                share = (np.cumsum(own) - own) * ROUNDS // max(1, own.sum())
+                chosen = (own > 0) & ((share - turn * passes) % ROUNDS < passes)
+                yield number(np.asarray(chunk.words, np.int64), np.asarray(chunk.forms))[0][
+                    np.frombuffer(chunk.tokens, "<i4")[np.repeat(chosen, lengths)]]
+
+    def average(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, list] = {}
+        for batch in batches:
+            for piece, size, values in zip(batch["piece"], batch["n"], batch["weights"], strict=True):
+                own = sums.setdefault(piece, [0, 0.0])
+                own[0] += size
+                own[1] = own[1] + size * np.frombuffer(values, "<f4").astype(float)
+        yield pd.DataFrame({"piece": list(sums), "weights": [(total / size).astype("<f4").tobytes() for size, total in sums.values()]})
+
+    for turn in range(ROUNDS):
+        def copy(batches: Iterable[pd.DataFrame], turn: int = turn) -> Iterator[pd.DataFrame]:
+            size = train(model, documents(batches, turn), end, 0.01 * (1 - turn / ROUNDS) + 0.001)
+            if size:
+                flat = np.concatenate([w.ravel() for w in model.weights()]).astype("<f4")
+                pieces = [flat[k : k + WEIGHTS_PIECE].tobytes() for k in range(0, len(flat), WEIGHTS_PIECE)]
+                yield pd.DataFrame({"piece": range(len(pieces)), "n": size, "weights": pieces})
+
+        found = (chunks.mapInPandas(copy, "piece int, n long, weights binary").repartition("piece")
+                 .mapInPandas(average, "piece int, weights binary").toPandas().sort_values("piece"))
+        if len(found):
+            flat, at = np.frombuffer(b"".join(found["weights"]), "<f4"), 0
+            for weight in model.weights():
+                weight[...] = flat[at : at + weight.size].reshape(weight.shape)
+                at += weight.size
 
 
 def document_scores(docs: DataFrame, learned) -> DataFrame:
@@ -244,7 +301,7 @@ def document_scores(docs: DataFrame, learned) -> DataFrame:
     1. Each batch of documents is stored as a chunk: its distinct words, how often the learned
        texts in it have them, and its texts as numbers of these words.
     2. Counts are summed over all chunks. The most frequent words and the recurrent network,
-       fitted on a bounded sample of texts, are the part of the model that every task gets.
+       trained on the learned texts of all chunks, are the part of the model that every task gets.
     3. Each chunk gets the totals of its own words and is scored. So the model knows the
        count of every word of the corpus, and no task holds more of them than its chunk has.
 
@@ -267,23 +324,20 @@ def document_scores(docs: DataFrame, learned) -> DataFrame:
     frequent = {int(w): k for k, w in enumerate(top["word"])}
     end_word = int(np.uint64(xxhash.xxh3_64_intdigest(END)).astype(np.int64))
     end = frequent.get(end_word, len(frequent) + form(END))
-    order = F.xxhash64("doc_id")
-    short = docs.where(F.col("learned") & (F.coalesce(F.length("text"), F.lit(0)) <= FITTED_CHARS))
-    chosen = short.where("doc_id is not null").select("doc_id", order.alias("at")).orderBy("at").limit(FITTED_TEXTS)
-    sample = (short.join(F.broadcast(chosen), "doc_id").select("at", "text").orderBy("at", "text")  # ids first, then their texts
-              .limit(FITTED_TEXTS).toPandas())
-    tokens = [end]
-    for text in sample["text"]:
-        found = words(text)
-        codes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)).view(np.int64).tolist()
-        tokens.extend(frequent[c] if c in frequent else len(frequent) + form(w) for c, w in zip(codes, found, strict=True))
-        if len(tokens) > FITTED_TOKENS:
-            break
-    train(model, np.array(tokens), end)
+    keys, places = np.array(sorted(frequent), np.int64), np.array([frequent[w] for w in sorted(frequent)], np.int64)
+
+    def number(word: np.ndarray, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token number of each word, and whether it is frequent."""
+        if not len(keys):
+            return forms.astype(np.int32), np.zeros(len(word), bool)
+        place = np.minimum(np.searchsorted(keys, word), len(keys) - 1)
+        hit = keys[place] == word
+        return np.where(hit, places[place], len(keys) + forms).astype(np.int32), hit
+
+    train_on_chunks(model, chunks, number, end, n)
 
     known = each.join(totals.select("word", "total"), "word").groupBy("chunk").agg(
         F.collect_list(F.struct("at", "total")).alias("known"))  # the words of one chunk
-    keys, places = np.array(sorted(frequent), np.int64), np.array([frequent[w] for w in sorted(frequent)], np.int64)
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -293,9 +347,7 @@ def document_scores(docs: DataFrame, learned) -> DataFrame:
                 if chunk.at is not None:
                     count[np.asarray(chunk.at)] = np.asarray(chunk.total)
                 base = np.log10((count + 0.5) / (n + 0.5 * (distinct + 1)))
-                place = np.searchsorted(keys, word) if len(keys) else np.zeros(len(word), int)
-                hit = keys[np.minimum(place, len(keys) - 1)] == word if len(keys) else np.zeros(len(word), bool)
-                number = np.where(hit, places[np.minimum(place, len(keys) - 1)] if len(keys) else 0, len(keys) + forms).astype(np.int32)
+                numbers, hit = number(word, forms)
                 inside = np.where(hit, 0.0, np.log((count + 0.5) / rest[forms]))
                 tokens, lengths = np.frombuffer(chunk.tokens, "<i4"), np.asarray(chunk.lengths)
                 ends = np.cumsum(lengths)
@@ -305,7 +357,7 @@ def document_scores(docs: DataFrame, learned) -> DataFrame:
                     start = ends[first] - lengths[first]
                     last = max(first + 1, int(np.searchsorted(ends, start + 500_000)))
                     own, starts = tokens[start : ends[last - 1]], ends[first:last] - lengths[first:last] - start
-                    score = model.score(np.split(number[own], starts[1:]), end) + np.add.reduceat(inside[own], starts)
+                    score = model.score(np.split(numbers[own], starts[1:]), end) + np.add.reduceat(inside[own], starts)
                     yield pd.DataFrame({
                         "doc_id": ids[first:last], "learned": np.asarray(chunk.learned, bool)[first:last],
                         "n_tokens": lengths[first:last], "n_known": np.add.reduceat((count > 0)[own].astype(np.int64), starts),
