@@ -18,8 +18,8 @@ FITTED_VECTORS, CELL_VECTORS, MOST_CELLS = 20_000, 1_024, 1_024
 #: threshold differs in a direction of its own, of which the part across the border has a standard
 #: deviation of 1 / sqrt(dimensions); this many of them are allowed for.
 DEVIATIONS = 2.5
-#: Home vectors or visitors of one cell that a task holds at once.
-CELL_PART = 20_000
+#: Home vectors or visitors of one cell that a task holds at once, and pairs that it compares at once.
+CELL_PART, BLOCK_PAIRS = 20_000, 1_000_000
 
 
 def usable_vectors(rows: DataFrame, key: str = "vec_id", kind: str = "array<double>") -> DataFrame:
@@ -90,19 +90,23 @@ def _compare(threshold: float):
             mine, others = np.flatnonzero(asks), np.flatnonzero(~asks)
             if not len(mine) or not len(others):
                 continue
-            count, a, b = np.zeros(len(mine), np.int64), [], []
-            for first in range(0, len(mine), 512):
-                block = mine[first : first + 512]
-                linked = (unit[block] @ unit[others].T >= threshold) & (ids[block][:, None] != ids[others][None])
-                count[first : first + 512] = linked @ weight[others]
-                i, j = np.nonzero(linked)
-                a.append(block[i])
-                b.append(others[j])
             # A vector stands on both sides of its home cell: its two rows are one item.
             unique, item = np.unique(ids, return_inverse=True)
-            label = unique[local_labels(len(unique), item[np.concatenate(a)], item[np.concatenate(b)])]
+            count, label = np.zeros(len(ids), np.int64), np.arange(len(unique))
+            step = max(1, BLOCK_PAIRS // len(others))
+            for first in range(0, len(mine), step):
+                block = mine[first : first + step]
+                i, j = np.nonzero(unit[block] @ unit[others].T >= threshold)
+                apart = item[block[i]] != item[others[j]]
+                i, j = i[apart], j[apart]
+                if not len(i):
+                    continue
+                np.add.at(count, block[i], weight[others[j]])
+                one, two = label[item[block[i]]], label[item[others[j]]]
+                if (one != two).any():
+                    label = local_labels(len(unique), one, two)[label]
             found = np.flatnonzero(count)
-            yield pd.DataFrame({"a": ids[mine][found], "n": count[found], "b": label[item[mine[found]]]})
+            yield pd.DataFrame({"a": ids[found], "n": count[found], "b": unique[label[item[found]]]})
 
     return run
 
