@@ -13,11 +13,7 @@ from panelspark.llm.groups import connected_components, sorted_groups
 from panelspark.session import materialize
 
 #: Vectors on which the cells are fitted, vectors wanted in a cell, and most cells.
-FITTED_VECTORS, CELL_VECTORS, MOST_CELLS = 20_000, 1_024, 1_024
-#: A vector also visits the cells beyond whose border a partner can lie. A partner at the
-#: threshold differs in a direction of its own, of which the part across the border has a standard
-#: deviation of 1 / sqrt(dimensions); this many of them are allowed for.
-DEVIATIONS = 2.5
+FITTED_VECTORS, CELL_VECTORS, MOST_CELLS = 20_000, 4_096, 1_024
 #: Home vectors or visitors of one cell that a task holds at once, and pairs that it compares at once.
 CELL_PART, BLOCK_PAIRS = 20_000, 1_000_000
 
@@ -51,8 +47,10 @@ def unit_vectors(column: pd.Series) -> np.ndarray:
 
 
 def _visits(centres: np.ndarray, threshold: float):
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2) + 1e-12
-    border = DEVIATIONS * np.sqrt(1 / threshold**2 - 1) / np.sqrt(centres.shape[1])
+    """Each vector in its home cell and in every earlier cell where a partner can lie. The plane between two
+    cells goes through the origin, so a partner beyond it is at least as far in angle as the plane."""
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    border = np.sqrt(1 - threshold**2) if threshold > 0 else 1.0
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -60,8 +58,8 @@ def _visits(centres: np.ndarray, threshold: float):
                 part = batch.iloc[first : first + 2000]
                 near = unit_vectors(part["embedding"]) @ centres.T
                 home = near.argmax(axis=1)
-                gap = (near[np.arange(len(part)), home][:, None] - near) / apart[home]
-                row, cell = np.nonzero(gap <= border)
+                gap = near[np.arange(len(part)), home][:, None] - near
+                row, cell = np.nonzero((gap <= border * apart[home] + 1e-9) & (np.arange(len(centres)) <= home[:, None]))
                 yield pd.DataFrame({"vec_id": part["vec_id"].to_numpy()[row], "weight": part["weight"].to_numpy()[row],
                                     "home": home[row] == cell, "cell": cell, "embedding": part["embedding"].to_numpy()[row]})
 
@@ -93,6 +91,7 @@ def _compare(threshold: float):
             # A vector stands on both sides of its home cell: its two rows are one item.
             unique, item = np.unique(ids, return_inverse=True)
             count, label = np.zeros(len(ids), np.int64), np.arange(len(unique))
+            guest = ~group["home"].to_numpy()[others]
             step = max(1, BLOCK_PAIRS // len(others))
             for first in range(0, len(mine), step):
                 block = mine[first : first + step]
@@ -102,6 +101,8 @@ def _compare(threshold: float):
                 if not len(i):
                     continue
                 np.add.at(count, block[i], weight[others[j]])
+                back = guest[j]  # home vectors ask for themselves
+                np.add.at(count, others[j[back]], weight[block[i[back]]])
                 one, two = label[item[block[i]]], label[item[others[j]]]
                 if (one != two).any():
                     label = local_labels(len(unique), one, two)[label]
@@ -117,9 +118,9 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame
     (smallest vec_id reachable) and kept (vec_id = component_id), one row per row.
 
     Equal vectors are compared once and counted by number. Spherical k-means centres, fitted
-    on at most 20,000 vectors, assign each vector to its home cell; it also visits every cell
-    whose border with its own is near (see DEVIATIONS), so that next to no link is lost. Each home vector is compared with all vectors in its cell in
-    blocks, which gives its whole number of links; large cells are cut into parts.
+    on at most 20,000 vectors, assign each vector to its home cell; it also visits every earlier cell
+    that can hold a partner, so that no link is lost. The home vectors of a cell are compared with all
+    vectors in it in blocks, and links count for both; large cells are cut into parts.
 
     Null, zero or non-finite vectors link with nothing. Rows that repeat a vec_id count as
     one vector if they are equal, and otherwise share the links of all. A row without a vec_id is kept."""
@@ -137,13 +138,14 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9) -> DataFrame
 
     visits = materialize(distinct.mapInPandas(
         _visits(centres, threshold), f"vec_id long, weight long, home boolean, cell int, embedding {kind}"), "cells")
-    parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / CELL_PART).alias("parts"))
-    visits = visits.join(F.broadcast(parts), "cell").withColumn(  # one row for each cell
-        "own", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
-    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    columns = ["vec_id", "weight", "cell", "home_part", "part", "asks", "embedding"]
-    asking = visits.where("home").withColumn("part", each).withColumnRenamed("own", "home_part").withColumn("asks", F.lit(True))
-    asked = visits.withColumn("home_part", each).withColumnRenamed("own", "part").withColumn("asks", F.lit(False))
+    parts = visits.groupBy("cell").agg(F.ceil(F.count("*") / CELL_PART).alias("parts"),
+                                       F.ceil(F.count_if("home") / CELL_PART).alias("home_parts"))
+    visits = visits.join(F.broadcast(parts), "cell")  # one row for each cell
+    one = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    columns = ["vec_id", "weight", "home", "cell", "home_part", "part", "asks", "embedding"]
+    asking = visits.where("home").withColumn("home_part", one("home_parts")).withColumn("part", each("parts")).withColumn("asks", F.lit(True))
+    asked = visits.where("home_parts > 0").withColumn("part", one("parts")).withColumn("home_part", each("home_parts")).withColumn("asks", F.lit(False))
     keys = ["cell", "home_part", "part"]
     found = materialize(asking.select(columns).unionByName(asked.select(columns)).repartition(*keys)
                         .sortWithinPartitions(*keys).mapInPandas(_compare(threshold), "a long, n long, b long"), "links")
