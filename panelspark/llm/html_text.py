@@ -22,6 +22,13 @@ template textarea title""".split())
 MARKS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
 contentinfo cookie cookies discussion disqus footer menu modal nav navbar navigation newsletter notice popup promo related
 replies respond search share sidebar signup social sponsor sponsored subscribe widget""".split())
+#: Of these, parts that can hold an `article` of their own, such as a comment or a teaser.
+PARTS = frozenset("""breadcrumb breadcrumbs comment comments complementary discussion disqus nav navbar navigation related
+replies respond sidebar widget""".split())
+#: Words that make a class name tell the state or layout of a page instead of the kind of a part: has-sidebar, ad-free.
+STATES = frozenset("active closed disabled enabled free has is layout no not off on open with without".split())
+#: How far an element is left out: not, unless an article or main is in it, unless a main is in it, with all it holds.
+KEPT, MARKED, PART, OUT = range(4)
 #: Site headers; inside an article a header holds its title.
 HEADERS = frozenset(("header", "masthead"))
 ARTICLES = frozenset(("article", "main"))
@@ -34,7 +41,7 @@ class PageLines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # name, number, whether it or one around it is left out
+        self.open: list[tuple[str, int, int]] = []  # name, number, how far it or one around it is left out
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.articles: set[int] = set()
         self.parts: list[str] = []
@@ -47,18 +54,27 @@ class PageLines(HTMLParser):
             self.tags = 0
         self.parts = []
 
-    def left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ASIDE:
-            return True
-        if tag in ("html", "body", *ARTICLES):
-            return False
+    def left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        around = self.open[-1][2] if self.open else KEPT
+        if tag in ASIDE or around == OUT:
+            return OUT
+        if tag in ARTICLES:
+            return KEPT if around <= (PART if tag == "main" else MARKED) else around
+        if tag in ("html", "body"):
+            return around
         named = {tag} if tag in HEADERS else set()
         for name, value in attrs:
             if name in ("class", "id", "role"):
-                named.update(re.findall(r"[a-z]+", (value or "").lower()))
+                for whole in (value or "").lower().split():
+                    words = set(re.findall(r"[a-z]+", whole))
+                    if not words & STATES:
+                        named |= words
             elif name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-        return bool(named & MARKS or named & HEADERS and not any(n in self.articles for _, n, _ in self.open))
+                return OUT
+        if named & PARTS:
+            return PART
+        marked = named & MARKS or named & HEADERS and not any(n in self.articles for _, n, _ in self.open)
+        return max(around, MARKED if marked else KEPT)
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -73,7 +89,7 @@ class PageLines(HTMLParser):
         self.seen += 1
         if tag in ARTICLES:
             self.articles.add(self.seen)
-        self.open.append((tag, self.seen, bool(self.open) and self.open[-1][2] or self.left_out(tag, attrs)))
+        self.open.append((tag, self.seen, self.left_out(tag, attrs)))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -126,8 +142,8 @@ def main_text(html: str | None) -> str:
 
     Lines in the cluster with much text per tag vote for the element that holds the
     article: the innermost one with nine tenths of their text, widened to the
-    `article` or `main` around it, of which all lines are then kept. In a page without such an
-    element, the region from the first to the last line of the cluster is kept."""
+    `article` or `main` around it. All its lines are kept. Without such an element, the
+    region from the first to the last line of the cluster is kept."""
     if not html:
         return ""
     page = PageLines()
@@ -144,11 +160,11 @@ def main_text(html: str | None) -> str:
     most = 0.9 * lengths[chosen].sum()
     home = max((n for n, v in votes.items() if v >= most), default=0)
     around = next((a for _, _, a in page.lines if home in a), ())
-    article = next((n for n in around if n in page.articles and n <= home), 0)
-    if article:
-        return "\n".join(text for text, _, a in page.lines if article in a)
+    home = next((n for n in around if n in page.articles and n <= home), home)
+    if home:
+        return "\n".join(text for text, _, a in page.lines if home in a)
     first, last = np.flatnonzero(chosen)[[0, -1]]
-    return "\n".join(text for text, _, a in page.lines[first : last + 1] if not home or home in a)
+    return "\n".join(text for text, _, _ in page.lines[first : last + 1])
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
