@@ -20,7 +20,7 @@ def range_number(key: Column, splitters: list[int]) -> Column:
     """Number of splitters at or below `key`, by binary search."""
     if not splitters:
         return F.lit(0)
-    found = F.expr(f"array({','.join(f'{s}L' for s in splitters)})")
+    found = F.split(F.lit(",".join(map(str, splitters))), ",").cast("array<long>")  # one literal, quick to plan
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(splitters).bit_length()))])
     after = lambda at, step: F.when(F.get(found, at + step - 1) <= key, at + step).otherwise(at)
     return F.aggregate(steps, F.lit(0), after)
