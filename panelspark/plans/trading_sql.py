@@ -75,6 +75,7 @@ SELECT request_id, user_id, algorithm,
          CAST(row_number() OVER (PARTITION BY user_id, universe, algorithm ORDER BY submitted_at, request_id) - 1 AS VARCHAR) AS model_id,
        coalesce(regexp_full_match(train_period, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(train_period, '%Y-%m-%d') IS NOT NULL
          AND regexp_full_match(validation_period, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(validation_period, '%Y-%m-%d') IS NOT NULL
+         AND train_period <= validation_period
          AND universe IN (SELECT DISTINCT universe FROM universe_lines)
          AND backtest_config IS NOT NULL AND backtest_config.number_of_stocks >= 1, false) AS accepted
 FROM named"""

@@ -84,11 +84,14 @@ def test_training_request_intake_rules(spark):
         ("r5", "u", "m", "host/linear-learner:1", "core100", "{}", "2016-01-01", "2019-01-01",
          ("2019-01-01", 0, False, True, None), t + dt.timedelta(4)),
         ("r6", "v", "m", "factor-machines", "core100", "{}", "2016-01-01", "2019-01-01", ok, t),
+        ("r7", "w", "m", "factor-machines", "core100", "{}", "2019-01-02", "2019-01-01", ok, t),
+        ("r8", "x", "m", "factor-machines", "core100", "{}", "2019-01-01", "2019-01-01", ok, t),
     ]
     universes = spark.createDataFrame([("core100",)], "universe string")
     out = {r["request_id"]: r for r in training_request_intake(spark.createDataFrame(rows, schema), universes).collect()}
-    assert len(out) == 6
+    assert len(out) == 8
     assert [out[k]["accepted"] for k in ("r1", "r2", "r3", "r4", "r5", "r6")] == [True, False, False, False, False, True]
+    assert not out["r7"]["accepted"] and out["r8"]["accepted"]  # training may end with, but not after, validation
     assert out["r1"]["model_id"] == "u-core100-linear-learner-0"
     assert out["r2"]["algorithm"] == "linear-learner" and out["r2"]["model_id"] == "u-core100-linear-learner-1"
     assert out["r3"]["model_id"] == "u-core10O-linear-learner-0"
