@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.operators import expanding
 from panelspark.operators import model as ml
 from panelspark.operators import prepare as prep
 from panelspark.plans import defaults as D
-from panelspark.plans.market import prepare_dataset, store_prices
+from panelspark.plans.market import minmax_scale, prepare_dataset, store_prices
 from panelspark.operators import metrics as mt
 from panelspark.operators import portfolio as pf
 from panelspark.schemas import LABEL
-from panelspark.session import work_dir
+from panelspark.session import materialize, work_dir
 from panelspark.sources import files
 
 SCORE_SCHEMA = "Date date, Symbol string, Score double"
@@ -68,3 +69,21 @@ def prices_to_metrics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     curves = pf.equity_curves(pf.leg_returns(rows, D.STOCKS_PER_LEG, ("Date",)), by=())
     files.write_results(mt.metrics_table(curves, by=()), curves, f"{root}/results", "real")
     return files.read_metrics(spark, f"{root}/results", "real")
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the model each year on all earlier rows, score the year that it has not seen, and trade those
+    scores. One row per year; the scores are written by Date and Symbol, one folder per year."""
+    rows = materialize(minmax_scale(spark, data_dir), "scaled")
+    models = materialize(expanding.expanding_models(rows), "yearly-models")
+    path = f"{work_dir(spark, 'walk-forward')}/scores"
+    expanding.score_by_year(rows, models).select("Date", "Symbol", LABEL, "Score", "mean", "year").write.partitionBy("year").parquet(path)
+    scored = spark.read.schema(f"Date date, Symbol string, {LABEL} double, Score double, mean double, year int").parquet(path)
+
+    off = lambda guess: F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col(guess), 2)))
+    errors = scored.groupBy("year").agg(F.count(LABEL).alias("test_rows"), off("Score").alias("rmse"), off("mean").alias("baseline_rmse"))
+    legs = pf.leg_returns(scored, D.STOCKS_PER_LEG, ("Date",)).withColumn("year", F.year("Date"))
+    earned = legs.groupBy("year").agg(*[(F.exp(F.sum(leg)) - 1).alias(name) for leg, name in (
+        ("Longs", "LongOnly"), ("Shorts", "LongTheShort"), ("LongShort", "LongShort"))])
+    return models.select("year", "train_rows").join(errors, "year").join(earned, "year").select(
+        "year", "train_rows", "test_rows", "rmse", "baseline_rmse", *mt.STRATEGIES)

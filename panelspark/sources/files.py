@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark.operators.numbering import row_positions
-from panelspark.operators.prepare import model_matrix, sort_panel
 from panelspark.schemas import (
-    FEATURE_SCHEMA, FEATURE_TABLE, FEATURES, LABEL, MARKET_SCHEMA, PRICE_SCHEMA, SPLITS, STRATEGIES,
+    FEATURE_SCHEMA, FEATURE_TABLE, FEATURES, LABEL, MARKET_SCHEMA, PRICE_SCHEMA, STRATEGIES,
 )
 
 
@@ -87,20 +86,20 @@ def read_manifest(spark: SparkSession, path: str) -> list[str]:
     return [r["name"] for r in rows]
 
 
-def write_splits(df: DataFrame, path: str, features=FEATURES) -> None:
-    """Overwrite train, validation and test as headerless, label-first CSV in
-    ascending Date order; nulls are empty fields. Rows are sorted by (Date,
-    Symbol) so that the range shuffle can split a date across tasks."""
-    for split in SPLITS:
-        part = sort_panel(df.where(F.col("split") == split))
-        model_matrix(part, features).write.mode("overwrite").option("header", False).csv(f"{path}/{split}")
+def write_splits(df: DataFrame, path: str, features=FEATURES, by: tuple = ()) -> None:
+    """Overwrite train, validation and test as headerless, label-first CSV in ascending Date order, one
+    folder per split (and per value of `by`); nulls are empty fields. All splits are sorted and written
+    in one pass, in ranges of (Date, Symbol) that can divide a date."""
+    order = (*by, "split", "Date", "Symbol")
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.select(*by, "split", LABEL, *features).write.mode("overwrite").option("header", False).partitionBy(*by, "split").csv(f"{path}/rows")
 
 
 def read_split(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """Read one split back through the manifest written beside it."""
+    """Read one split back through the manifest written beside it; the other splits' files aren't read."""
     names = read_manifest(spark, path)
-    schema = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
-    return spark.read.schema(schema).option("header", False).csv(f"{path}/{split}")
+    schema = T.StructType([*[T.StructField(n, T.DoubleType()) for n in names], T.StructField("split", T.StringType())])
+    return spark.read.schema(schema).option("header", False).csv(f"{path}/rows").where(F.col("split") == split).drop("split")
 
 
 def write_results(metrics: DataFrame, equity: DataFrame, path: str, prefix: str = "real", by: tuple = ()) -> None:
