@@ -79,3 +79,16 @@ SELECT request_id, user_id, algorithm,
          AND universe IN (SELECT DISTINCT universe FROM universe_lines)
          AND backtest_config IS NOT NULL AND backtest_config.number_of_stocks >= 1, false) AS accepted
 FROM named"""
+
+
+REALISED_LOT_PROFIT = "WITH merged AS (" + UPSERT_TRANSACTIONS + """),
+placed AS (
+  SELECT *, sum("Quantity") OVER (PARTITION BY "Symbol", "Type" ORDER BY "Timestamp", "Id") AS upto FROM merged
+  WHERE "Symbol" IS NOT NULL AND "Quantity" > 0
+)
+SELECT b."Symbol", b."Id" AS buy_id, s."Id" AS sell_id,
+       CAST(least(b.upto, s.upto) - greatest(b.upto - b."Quantity", s.upto - s."Quantity") AS BIGINT) AS quantity,
+       CAST((least(b.upto, s.upto) - greatest(b.upto - b."Quantity", s.upto - s."Quantity")) * (s."Price" - b."Price") AS DECIMAL(38,4)) AS profit,
+       greatest(b."Timestamp", s."Timestamp") AS closed_at
+FROM placed b JOIN placed s ON b."Symbol" = s."Symbol" AND b."Type" = 'buy' AND s."Type" = 'sell'
+  AND b.upto > s.upto - s."Quantity" AND s.upto > b.upto - b."Quantity" """
