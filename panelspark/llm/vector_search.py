@@ -61,12 +61,14 @@ class Forest:
             node = 2 * node + 1 + right
         return node - (2**self.depth - 1)
 
-    def search(self, margins: np.ndarray, visits: int) -> list[tuple[int, int]]:
+    def search(self, margins: np.ndarray, visits: int, sizes: list[list[int]], wanted: int) -> list[tuple[int, int]]:
         """The leaves (tree, leaf) to visit for one query, best first. All trees share a priority
-        queue, in which a branch counts as far as the farthest plane crossed on the way to it."""
+        queue, in which a branch counts as far as the farthest plane crossed on the way to it. The search
+        goes on beyond `visits` until the leaves of one tree, which share no row, hold `wanted` rows
+        by their `sizes`, or no leaf is left."""
         inner, sides = 2**self.depth - 1, margins.tolist()
-        queue, found = [(0.0, t, 0) for t in range(len(sides))], []
-        while queue and len(found) < visits:
+        queue, found, met = [(0.0, t, 0) for t in range(len(sides))], [], [0] * len(sides)
+        while queue and (len(found) < visits or max(met) < wanted):
             far, t, node = heapq.heappop(queue)
             while node < inner:
                 m = sides[t][node]
@@ -74,6 +76,7 @@ class Forest:
                 heapq.heappush(queue, (max(far, abs(m)), t, 4 * node + 3 - near))
                 node = near
             found.append((t, node - inner))
+            met[t] += sizes[t][node - inner]
         return found
 
 
@@ -94,7 +97,8 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, visits: in
     blocks, and keeps the best of each leaf; the best of all leaves are its result. Equal
     vectors are one entry with their k + 1 smallest ids, which is as many as a query can return.
 
-    Null, empty, zero or non-finite vectors take no part. Repeated rows with one vec_id count once."""
+    With fewer than k candidates, all of them are returned. Null, empty, zero or non-finite vectors
+    take no part. Repeated rows with one vec_id count once. An empty table gives no rows."""
     usable = usable_vectors(rows)
     norms = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
     few = F.slice(F.sort_array(F.collect_set("vec_id")), 1, k + 1)
@@ -123,7 +127,7 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, visits: in
                 part = batch.iloc[first : first + 200]
                 vectors = np.stack(part["embedding"].to_numpy())
                 sides = forest.margins(np.column_stack([vectors, np.zeros(len(vectors))]))
-                found = [forest.search(s, visits) for s in sides]
+                found = [forest.search(s, visits, sizes, k + 1) for s in sides]
                 row = np.repeat(np.arange(len(part)), [len(f) for f in found])
                 yield pd.DataFrame({"leaf": [t * 2**forest.depth + leaf for f in found for t, leaf in f],
                                     "query_id": pd.array(part["vec_id"].to_numpy()[row], "Int64"), "ids": None,
@@ -132,6 +136,9 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, visits: in
     kind = "leaf int, query_id long, ids array<long>, embedding array<double>"
     placed = materialize(entries.mapInPandas(place, kind), "leaves")
     parts = placed.groupBy("leaf").agg(F.ceil(F.count("*") / LEAF_PART).alias("parts"))
+    sizes = [[0] * 2**forest.depth for _ in range(TREES)]
+    for leaf, size in placed.groupBy("leaf").agg(F.sum(F.size("ids"))).collect():  # one row for each leaf
+        sizes[leaf >> forest.depth][leaf % 2**forest.depth] = size
     asked = usable_vectors(queries).dropDuplicates(["vec_id"]).mapInPandas(ask, kind)
     either = (
         placed.join(F.broadcast(parts), "leaf")  # one row for each leaf
