@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.baseline import random_orders, with_runs
+from panelspark.operators.baseline import random_orders
 from panelspark.operators.metrics import average_metrics, metrics_table
 from panelspark.operators.portfolio import equity_curves, latest_scores, leg_returns_from, long_leg, score_order
 from panelspark.schemas import LABEL
@@ -43,7 +43,7 @@ def request_backtests(requests: DataFrame, members: DataFrame, returns: DataFram
         .withColumn("scored", F.col("_first").isNotNull())
         .withColumn("runs", F.when(F.col("random_backtest") & (F.col("n_simulations") >= 1), F.col("n_simulations")).otherwise(0)),
         "requests")
-    earliest, stocks, runs = requests.agg(F.min("backtest_start"), F.max("number_of_stocks"), F.max("runs")).first()
+    earliest, stocks = requests.agg(F.min("backtest_start"), F.max("number_of_stocks")).first()
     used = requests.where("scored or runs > 0").select("universe").distinct()
     market = materialize(returns.where(F.col("Date") >= F.lit(earliest)).join(members.join(used, "universe"), "Symbol"), "market")
 
@@ -55,7 +55,7 @@ def request_backtests(requests: DataFrame, members: DataFrame, returns: DataFram
     real = materialize(equity_curves(legs, by=REQUEST), "curves")
 
     per_universe = requests.where("runs > 0").groupBy("universe").agg(F.max("runs").alias("_runs"))
-    rows = with_runs(market.join(per_universe, "universe"), max(runs or 0, 1)).where("Simulation <= _runs")
+    rows = market.join(per_universe, "universe").withColumn("Simulation", F.explode(F.sequence(F.lit(1), F.col("_runs"))))
     settings = requests.where("runs > 0").select("universe", "number_of_stocks").distinct()
     shared = ("universe", "number_of_stocks", "Simulation", "Date")
     legs = materialize(_legs(rows.select("universe", "Simulation", "Date", "Symbol", LABEL), ("universe", "Simulation", "Date"),
