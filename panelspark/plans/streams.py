@@ -9,6 +9,7 @@ from panelspark.plans.modeling import fit_and_store, prepared
 from panelspark.schemas import FEATURE_SCHEMA
 from panelspark.session import work_dir
 from panelspark.sources.tables import read_table
+from panelspark.streaming import activity as ac
 from panelspark.streaming import ledger as lg
 from panelspark.streaming import refresh as rf
 from panelspark.streaming import scoring as sc
@@ -30,6 +31,13 @@ def trade_ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.read_ledger(spark, f"{root}/ledger")
 
 
+def tick_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every price check into hourly activity and price ranges per stock and return them."""
+    root = work_dir(spark, "hourly-activity")
+    ac.stream_activity(spark, landed(data_dir, "trade_ticks"), f"{root}/hours", f"{root}/checkpoint").awaitTermination()
+    return ac.read_activity(spark, f"{root}/hours")
+
+
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the scaled feature rows, then score them as a stream with the stored model."""
     root, dataset = prepared(spark, data_dir, "score-stream")

@@ -92,3 +92,40 @@ SELECT b."Symbol", b."Id" AS buy_id, s."Id" AS sell_id,
        greatest(b."Timestamp", s."Timestamp") AS closed_at
 FROM placed b JOIN placed s ON b."Symbol" = s."Symbol" AND b."Type" = 'buy' AND s."Type" = 'sell'
   AND b.upto > s.upto - s."Quantity" AND s.upto > b.upto - b."Quantity" """
+
+LEDGER_AUDIT = "WITH " + TICKS_CTE + """,
+items AS (
+  SELECT id AS "Id", type AS "Type", TRY_CAST(price AS DECIMAL(18,4)) AS "Price", TRY_CAST(quantity AS BIGINT) AS "Quantity",
+         TRY_CAST(timestamp AS TIMESTAMPTZ) AS "Timestamp", symbol AS "Symbol"
+  FROM ledger
+),
+found AS (
+  SELECT CAST(timezone('UTC', t."Timestamp") AS DATE) AS day,
+         CASE WHEN i."Id" IS NULL THEN 'missing'
+              WHEN (t."Type", t."Price", t."Quantity", t."Timestamp", t."Symbol") IS NOT DISTINCT FROM
+                   (i."Type", i."Price", i."Quantity", i."Timestamp", i."Symbol") THEN 'matching' ELSE 'different' END AS finding
+  FROM transactions t LEFT JOIN items i USING ("Id")
+  UNION ALL
+  SELECT CAST(timezone('UTC', "Timestamp") AS DATE), 'unfounded' FROM items
+  WHERE "Id" NOT IN (SELECT "Id" FROM transactions) AND "Timestamp" >= (SELECT min(event_ts) FROM trade_ticks)
+)
+SELECT day, count_if(finding <> 'unfounded') AS due, count_if(finding = 'matching') AS matching, count_if(finding = 'different') AS different,
+       count_if(finding = 'missing') AS missing, count_if(finding = 'unfounded') AS unfounded
+FROM found GROUP BY day"""
+
+# The messages that arrived within 24 hours, read like all others.
+HOURLY_ACTIVITY = "WITH in_time AS (SELECT * FROM trade_ticks WHERE received_at <= event_ts + INTERVAL 24 HOUR),\n" + TICKS_CTE.replace(
+    "FROM trade_ticks", "FROM in_time") + """,
+priced AS (SELECT tick_id, CASE WHEN is_object AND price BETWEEN 0 AND 100 THEN price END AS price FROM judged),
+hours AS (
+  SELECT symbol, time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start, count(DISTINCT tick_id) FILTER (received_at <= event_ts + INTERVAL 24 HOUR) AS ticks,
+         count_if(received_at > event_ts + INTERVAL 24 HOUR) AS late_rows
+  FROM trade_ticks GROUP BY ALL
+),
+ranges AS (
+  SELECT t.symbol, time_bucket(INTERVAL 1 HOUR, t.event_ts) AS window_start, min(price) AS low, max(price) AS high,
+         arg_max(price, (t.event_ts, tick_id)) FILTER (price IS NOT NULL) AS last_price
+  FROM in_time t JOIN priced USING (tick_id) GROUP BY ALL
+)
+SELECT h.symbol, h.window_start, ticks, low, high, last_price, late_rows
+FROM hours h LEFT JOIN ranges r ON h.symbol IS NOT DISTINCT FROM r.symbol AND h.window_start = r.window_start"""

@@ -36,10 +36,12 @@ CASES = [
     ("threshold_signal", trading.threshold_signal, trading_sql.THRESHOLD_SIGNAL),
     ("upsert_transactions", trading.upsert_transactions, trading_sql.UPSERT_TRANSACTIONS),
     ("trade_ledger_stream", streams.trade_ledger_stream, trading_sql.TRADE_LEDGER_STREAM),
+    ("ledger_audit_job", trading.ledger_audit_job, trading_sql.LEDGER_AUDIT),
+    ("tick_activity_stream", streams.tick_activity_stream, trading_sql.HOURLY_ACTIVITY),
     ("training_request_intake", trading.training_request_intake, trading_sql.TRAINING_REQUEST_INTAKE),
 ]
 KEY_ORDER = ("model_id", "Simulation", "split", "Metrics", "strategy", "universe", "tick_id", "request_id", "Id",
-             "Date", "Symbol", "Index", "position")
+             "Date", "Symbol", "Index", "position", "day", "symbol", "window_start")
 
 
 @pytest.mark.parametrize("scale", ["odd"])
