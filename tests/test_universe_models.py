@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from panelspark.operators import features, learners, model, prepare, universes
+from panelspark.operators import features, learners, model, prepare, selection, universes
 from panelspark.plans.ingest import members, restrict_to_universe
 from panelspark.plans.market import panel
 from panelspark.session import materialize
@@ -60,3 +60,31 @@ def test_market_rows_are_numbered_within_their_universe(spark):
     rows = spark.createDataFrame([("a", JAN(2019), "S2"), ("a", JAN(2019), "S1"), ("b", JAN(2018), "S1")], "universe string, Date date, Symbol string")
     found = universes.index_market_rows(rows).orderBy("universe", "Index").select("universe", "Symbol", F.col("Index")).collect()
     assert [tuple(r) for r in found] == [("a", "S1", 0), ("a", "S2", 1), ("b", "S1", 0)]
+
+
+def errors_of(spark, *candidates):
+    """Three rows for each candidate: universe, algorithm, and its errors on train, validation and test."""
+    rows = [(universe, algorithm, f"{universe}/{algorithm}", split, error, 0.5)
+            for universe, algorithm, *errors in candidates for split, error in zip(("train", "validation", "test"), errors, strict=True)]
+    return spark.createDataFrame(rows, "universe string, algorithm string, model_id string, split string, rmse double, baseline_rmse double")
+
+
+def test_the_least_validation_error_is_chosen(spark):
+    errors = errors_of(spark, ("u", "b", 0.1, 0.3, 0.9), ("u", "a", 0.2, 0.3, 0.8), ("u", "c", 0.0, 0.4, 0.0),
+                       ("v", "a", 0.1, 0.2, None), ("untrained", "a", None, None, None))
+    found = {(r.universe, r.algorithm): (r.chosen, r.test_rmse) for r in selection.choose_models(errors).collect()}
+    assert found == {("u", "a"): (True, 0.8), ("u", "b"): (False, None), ("u", "c"): (False, None), ("v", "a"): (True, None)}
+    with pytest.raises(Exception, match="failed fit: u/a"):
+        selection.choose_models(errors_of(spark, ("u", "a", 0.1, math.nan, 0.1), ("u", "b", 0.1, 0.2, 0.1))).collect()
+
+
+def test_each_universe_is_scored_by_its_chosen_model(spark, scaled, scratch):
+    asked = [(a, a, "core100", a, JAN(2016), JAN(2018)) for a in ("linear-learner", "gradient-trees")]
+    errors = learners.fit_requests(spark, spark.createDataFrame(asked, REQUESTS), scaled, scratch)
+    compared = selection.choose_models(errors.selectExpr("'core100' as universe", "model_id as algorithm", "*"))
+    test = scaled.where("Date >= '2018-01-01'")
+    found = selection.score_chosen(spark, compared, test, f"{scratch}/models", f"{scratch}/chosen")
+    best = min((r.rmse, r.model_id) for r in errors.collect() if r.split == "validation")[1]
+    own = model.score(model.load_model(f"{scratch}/models/{best}"), test.where("universe = 'core100'"))
+    assert sorted(found.select("Date", "Symbol", "Score").collect()) == sorted(own.collect()) and found.count()
+    assert os.listdir(f"{scratch}/chosen/models") == ["core100"]
