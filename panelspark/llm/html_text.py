@@ -25,8 +25,10 @@ replies respond search share sidebar signup social sponsor sponsored subscribe w
 #: Of these, parts that can hold an `article` of their own, such as a comment or a teaser.
 PARTS = frozenset("""breadcrumb breadcrumbs comment comments complementary discussion disqus nav navbar navigation related
 replies respond sidebar widget""".split())
-#: Words that make a class name tell the state or layout of a page instead of the kind of a part: has-sidebar, ad-free.
-STATES = frozenset("active closed disabled enabled free has is layout no not off on open with without".split())
+#: Words that say where or how such a part is set, as in site-footer or comment-list. A name with any other word
+#: doesn't mark a part: has-sidebar, ad-free, search-results-explained.
+FRAMES = frozenset("""area bar block bottom box container global group inner item left links list main outer page panel primary right secondary section
+site top wrap wrapper""".split())
 #: How far an element is left out: not, unless an article or main is in it, unless a main is in it, with all it holds.
 KEPT, MARKED, PART, OUT = range(4)
 #: Site headers; inside an article a header holds its title.
@@ -58,8 +60,6 @@ class PageLines(HTMLParser):
         around = self.open[-1][2] if self.open else KEPT
         if tag in ASIDE or around == OUT:
             return OUT
-        if tag in ARTICLES:
-            return KEPT if around <= (PART if tag == "main" else MARKED) else around
         if tag in ("html", "body"):
             return around
         named = {tag} if tag in HEADERS else set()
@@ -67,12 +67,14 @@ class PageLines(HTMLParser):
             if name in ("class", "id", "role"):
                 for whole in (value or "").lower().split():
                     words = set(re.findall(r"[a-z]+", whole))
-                    if not words & STATES:
+                    if words <= MARKS | HEADERS | FRAMES:
                         named |= words
             elif name == "hidden" or name == "aria-hidden" and value == "true":
                 return OUT
+        if tag == "main" or tag == "article" and not named & PARTS:
+            return KEPT if around <= (PART if tag == "main" else MARKED) else around
         if named & PARTS:
-            return PART
+            return max(around, PART)
         marked = named & MARKS or named & HEADERS and not any(n in self.articles for _, n, _ in self.open)
         return max(around, MARKED if marked else KEPT)
 

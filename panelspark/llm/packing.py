@@ -29,7 +29,7 @@ class WordEncoder:
 
     A byte-level tokenizer never joins a word with the space before it to what stands
     in front of that space, so texts are encoded word by word and each distinct word
-    once. Runs of spaces are the exception; such texts are encoded whole."""
+    once. Spaces before other white space or the end are the exception; such texts are encoded whole."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -47,11 +47,17 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:  # the words met first are mostly the frequent ones
             self.known = dict(islice(self.known.items(), CACHED_WORDS // 2))
         known = self.known
-        split = [[text] if "  " in text else text.split(" ") for text in texts]
+        split = [text.split(" ") for text in texts]
         starts = self._encode([words.pop(0) for words in split])
-        new = list(set().union(*split).difference(known))
+        new = [w for w in set().union(*split).difference(known) if w and not w[0].isspace()]
         known.update(zip(new, self._encode([" " + w for w in new]), strict=True))
-        return [start + b"".join(map(known.__getitem__, words)) for start, words in zip(starts, split, strict=True)]
+        found = []
+        for text, start, words in zip(texts, starts, split, strict=True):
+            try:
+                found.append(start + b"".join(map(known.__getitem__, words)))
+            except KeyError:  # white space that a space may belong to
+                found += self._encode([text])
+        return found
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -31,10 +31,14 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
     `id`, `key` (long) and `size`, so that shards are ranges of the key with near-equal bytes.
 
     Keys are drawn with a chance in proportion to their rows' size, and quantiles of the
-    sample are the boundaries of ranges. Ranges that are much too full, as when many
-    rows share one key, are divided by a hash of the id. Sizes are summed per
-    range, and running sums over the ranges and within each give every row its exact
-    place among all bytes, hence its shard. Equal rows are interchangeable."""
+    sample are the boundaries of ranges. A key that many rows share is such a boundary
+    itself; where it makes a range much too full, its rows come first there, divided by a hash
+    of the id. Sizes are summed per range, and running sums over the ranges and within
+    each give every row its exact place among all bytes, hence its shard.
+
+    Rows with one key stay together: where they lie across a boundary between shards, their middle byte
+    decides. Only keys with more bytes than a shard are divided. So a shard's size is off by at most half of
+    the rows of one key at each end. Equal rows are interchangeable."""
     total = rows.agg(F.sum("size")).first()[0] or 0
     chance = F.pmod(F.xxhash64("id", "key", F.lit("draw")), F.lit(1 << 40)) / float(1 << 40)
     drawn = rows.where(chance * float(max(total, 1)) < F.col("size") * float(SAMPLED_KEYS))
@@ -42,12 +46,14 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
     splitters = sorted(set(drawn.agg(F.percentile_approx("key", points, 100_000)).first()[0] or []))
 
     ranged = rows.withColumn("range", range_number(F.col("key"), splitters))
-    sizes = ranged.groupBy("range").agg(F.sum("size").alias("range_size"))
+    sizes = ranged.groupBy("range").agg(F.sum("size").alias("range_size"), F.min("key").alias("least"))
     parts = F.ceil(F.col("range_size") * float(RANGES) / float(max(total, 1)) / 4)
-    overfull = sizes.select("range", parts.alias("parts")).where("parts > 1")
+    overfull = sizes.select("range", "least", parts.alias("parts")).where("parts > 1")
+    first_key = F.col("key") == F.col("least")
     ranged = materialize(
         ranged.join(F.broadcast(overfull), "range", "left")  # at most one row for each range
-        .withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")), F.lit(0))).drop("parts"), "ranges")
+        .withColumn("part", F.coalesce(F.when(first_key, F.pmod(F.xxhash64("id"), F.col("parts"))).otherwise(F.col("parts")), F.lit(0)))
+        .drop("parts", "least"), "ranges")
 
     before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     starts = ranged.groupBy("range", "part").agg(F.sum("size").alias("s"), F.count("*").alias("n"))
@@ -62,19 +68,31 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
         .withColumn("shard", F.floor((F.col("at") + F.col("size") / 2) * float(shards) / float(max(total, 1))).cast("int"))
         .withColumn("shard", F.least(F.lit(shards - 1), F.col("shard")))
     )
-    placed = materialize(placed, "places")
+    placed = keep_together(materialize(placed, "places"), shards, total)
     first = placed.groupBy("shard").agg(F.min("row").alias("first_row"))
     return (placed.join(F.broadcast(first), "shard")  # one row for each shard
             .withColumn("slot", F.col("row") - F.col("first_row"))
             .drop("range", "part", "at", "row", "bytes_before", "rows_before", "first_row"))
 
 
+def keep_together(placed: DataFrame, shards: int, total: int) -> DataFrame:
+    """Move the rows of each key that lies across a boundary between shards to the shard of their middle byte,
+    unless they have more bytes than a shard. Only keys at the ends of shards can lie across one."""
+    ends = placed.groupBy("shard").agg(F.min_by("key", "row").alias("first"), F.max_by("key", "row").alias("last"))
+    across = ends.select(F.col("first").alias("key")).intersect(ends.select(F.col("last").alias("key")))
+    groups = placed.join(F.broadcast(across), "key").groupBy("key").agg(F.min("at").alias("start"), F.sum("size").alias("bytes"))  # fewer than shards
+    middle = F.floor((F.col("start") + F.col("bytes") / 2) * float(shards) / float(max(total, 1))).cast("int")
+    whole = groups.where(F.col("bytes") * shards <= total).select("key", F.least(F.lit(shards - 1), middle).alias("_home"))
+    moved = placed.join(F.broadcast(materialize(whole, "moved-keys")), "key", "left")
+    return moved.withColumn("shard", F.coalesce("_home", "shard")).drop("_home")
+
+
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """The shard of each document: doc_id, size, text_crc32, law (`bytes`), shard, slot and
     grown_shard (null: a further shard would move rows between the others).
 
-    The key is a hash of the text, so equal texts stand together unless they fill a range
-    alone. Only ids, sizes and hashes are shuffled. A null text counts as an empty one."""
+    The key is a hash of the text, so equal texts share a shard unless they are more than a
+    shard can hold. Only ids, sizes and hashes are shuffled. A null text counts as an empty one."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
         F.col("doc_id").alias("id"), F.xxhash64(text).alias("key"), record_size(F.col("text")).alias("size"),
