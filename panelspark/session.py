@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,10 @@ _WIDTH = {"double": 8, "bigint": 8, "int": 4, "smallint": 2, "tinyint": 1, "date
           "timestamp_ntz": 8, "boolean": 1, "float": 4}
 
 
+# For each open `temporary_results` block, the work folders named within it.
+_blocks: list[list[str]] = []
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session (spark.checkpoint.dir).
 
@@ -38,7 +44,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for the outputs of one job run, under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/panelspark-{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/panelspark-{name}-{uuid.uuid4().hex[:12]}"
+    if _blocks:
+        _blocks[-1].append(path)
+    return path
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove all work folders that jobs make within the block when it ends, also after an error.
+
+    Jobs return DataFrames that read tables in these folders, so write or collect what you need before the block
+    ends. Folders made before or after it stay. Blocks can be nested; jobs in other threads count as well."""
+    made: list[str] = []
+    _blocks.append(made)
+    try:
+        yield
+    finally:
+        _blocks.pop()
+        jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        for folder in made:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(settings).delete(path, True)
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
