@@ -309,7 +309,7 @@ def document_scores(docs: DataFrame, learned) -> DataFrame:
     log-probabilities. Null texts are empty: one end token. Null ids stay and are scored."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learned, F.lit(False)).alias("learned"), "text")
     chunks = materialize(docs.mapInPandas(_chunks, "chunk long, doc_ids array<long>, learned array<boolean>, lengths array<int>, "
-                                          "tokens binary, words array<long>, counts array<long>, forms array<int>"), "chunks")
+                                          "tokens binary, words array<long>, counts array<long>, forms array<int>"), "chunks", rows_per_file=1)
     each = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts", "forms")).alias("at", "w")).select(
         "chunk", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"), F.col("w.forms").alias("form"))
     totals = materialize(each.where("n > 0").groupBy("word", "form").agg(F.sum("n").alias("total")), "word-counts")
@@ -336,34 +336,33 @@ def document_scores(docs: DataFrame, learned) -> DataFrame:
 
     train_on_chunks(model, chunks, number, end, n)
 
-    known = each.join(totals.select("word", "total"), "word").groupBy("chunk").agg(
-        F.collect_list(F.struct("at", "total")).alias("known"))  # the words of one chunk
-
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for chunk in batch.itertuples():
-                word, forms = np.asarray(chunk.words, np.int64), np.asarray(chunk.forms)
-                count = np.zeros(len(word))
-                if chunk.at is not None:
-                    count[np.asarray(chunk.at)] = np.asarray(chunk.total)
-                base = np.log10((count + 0.5) / (n + 0.5 * (distinct + 1)))
-                numbers, hit = number(word, forms)
-                inside = np.where(hit, 0.0, np.log((count + 0.5) / rest[forms]))
-                tokens, lengths = np.frombuffer(chunk.tokens, "<i4"), np.asarray(chunk.lengths)
-                ends = np.cumsum(lengths)
-                ids = pd.array([None if pd.isna(d) else int(d) for d in chunk.doc_ids], "Int64")
-                first = 0
-                while first < len(lengths):  # about 500,000 tokens at a time
-                    start = ends[first] - lengths[first]
-                    last = max(first + 1, int(np.searchsorted(ends, start + 500_000)))
-                    own, starts = tokens[start : ends[last - 1]], ends[first:last] - lengths[first:last] - start
-                    score = model.score(np.split(numbers[own], starts[1:]), end) + np.add.reduceat(inside[own], starts)
-                    yield pd.DataFrame({
-                        "doc_id": ids[first:last], "learned": np.asarray(chunk.learned, bool)[first:last],
-                        "n_tokens": lengths[first:last], "n_known": np.add.reduceat((count > 0)[own].astype(np.int64), starts),
-                        "train_tokens": n, "base_score": np.add.reduceat(base[own], starts), "score": score / np.log(10)})
-                    first = last
-
-    return chunks.join(known, "chunk", "left").select(
-        "doc_ids", "learned", "lengths", "tokens", "words", "forms", F.col("known.at").alias("at"), F.col("known.total").alias("total")
-    ).mapInPandas(run, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    known = each.join(totals.select("word", "total"), "word").select(F.col("chunk").alias("of"), "at", "total")
+
+    def run(chunks: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for chunk in chunks.itertuples():
+            word, forms = np.asarray(chunk.words, np.int64), np.asarray(chunk.forms)
+            count = np.zeros(len(word))
+            count[known["at"].to_numpy(np.int64)] = known["total"].to_numpy(float)
+            base = np.log10((count + 0.5) / (n + 0.5 * (distinct + 1)))
+            numbers, hit = number(word, forms)
+            inside = np.where(hit, 0.0, np.log((count + 0.5) / rest[forms]))
+            tokens, lengths = np.frombuffer(chunk.tokens, "<i4"), np.asarray(chunk.lengths)
+            ends = np.cumsum(lengths)
+            ids = pd.array([None if pd.isna(d) else int(d) for d in chunk.doc_ids], "Int64")
+            first = 0
+            while first < len(lengths):  # about 500,000 tokens at a time
+                start = ends[first] - lengths[first]
+                last = max(first + 1, int(np.searchsorted(ends, start + 500_000)))
+                own, starts = tokens[start : ends[last - 1]], ends[first:last] - lengths[first:last] - start
+                score = model.score(np.split(numbers[own], starts[1:]), end) + np.add.reduceat(inside[own], starts)
+                found.append(pd.DataFrame({
+                    "doc_id": ids[first:last], "learned": np.asarray(chunk.learned, bool)[first:last],
+                    "n_tokens": lengths[first:last], "n_known": np.add.reduceat((count > 0)[own].astype(np.int64), starts),
+                    "train_tokens": n, "base_score": np.add.reduceat(base[own], starts), "score": score / np.log(10)}))
+                first = last
+        return pd.concat(found, ignore_index=True)
+
+    # One chunk and the totals of its words at a time, however many chunks a task has.
+    return chunks.select("chunk", "doc_ids", "learned", "lengths", "tokens", "words", "forms").groupBy("chunk").cogroup(known.groupBy("of")).applyInPandas(
+        run, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

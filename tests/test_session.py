@@ -30,3 +30,8 @@ def test_folders_are_removed_after_an_error(spark):
         made = folder_of(materialize(spark.range(5), "failed"))
         raise KeyError
     assert not os.path.exists(made)
+
+
+def test_files_of_few_rows(spark):
+    stored = session.materialize(spark.range(10).coalesce(1), "wide-rows", rows_per_file=1)
+    assert len(stored.inputFiles()) == 10 and stored.count() == 10
