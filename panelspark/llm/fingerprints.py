@@ -6,15 +6,17 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from panelspark.llm.groups import sorted_groups, with_cells
 from panelspark.session import materialize
 
-#: Bytes of a shingle, and hash functions of which each leaves its minimum, in bands of a few.
-SHINGLE_BYTES, BANDS, BAND_ROWS = 12, 20, 6
-MINIMA = BANDS * BAND_ROWS
+#: Bytes of a shingle, and hash functions of which each leaves its minimum.
+SHINGLE_BYTES, MINIMA = 12, 120
+#: Members of one bucket that a task compares at once.
+BUCKET_PART = 4_000
 
 _BLOCK = 1 << 12
 _MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
@@ -81,20 +83,44 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(np.clip((equal - 1 / 256) / (1 - 1 / 256), 0, 1))
 
 
+def _first_alike(least_equal: int):
+    """For each row of a cell, the smallest id before it whose fingerprint has so many equal minima."""
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in sorted_groups(batches, ["members", "cell"]):
+            marks = np.frombuffer(bytes.fromhex("".join(group["fingerprint"])), np.uint8).reshape(-1, MINIMA)
+            rest, first = np.arange(1, len(marks)), np.full(len(marks), -1)
+            for k in range(len(marks) - 1):
+                rest = rest[rest > k]
+                if not len(rest):
+                    break
+                hit = (marks[rest] == marks[k]).sum(axis=1) >= least_equal
+                first[rest[hit]], rest = k, rest[~hit]
+            found = np.flatnonzero(first >= 0)
+            yield pd.DataFrame({"fingerprint": group["fingerprint"].to_numpy()[found], "first": group["id"].to_numpy()[first[found]]})
+
+    return run
+
+
 def first_alike(prints: DataFrame, key: str, fingerprint: str, least: float = 0.8) -> DataFrame:
-    """For each fingerprint in the table, the smallest `key` (`first_alike`) met under an equal or a
-    similar one: columns `fingerprint` and `first_alike`.
+    """For each fingerprint in the table, the smallest `key` (`first_alike`) under an equal or a similar
+    one, whose likeness is at least `least` (above 0): columns `fingerprint` and `first_alike`.
 
-    Each distinct fingerprint stands once, however many rows share it. Fingerprints that agree in a
-    whole band share a bucket. Each is joined with the first of its buckets alone, so that large
-    groups of near copies don't make pairs of all members, and stays if all minima confirm the
-    similarity."""
+    Each distinct fingerprint stands once, however many rows share it. Similar ones differ in a limited
+    number of minima. Cut into one band more than that, they agree in a whole band and share its bucket, so no
+    similar pair is missed. All members of a bucket are compared; buckets with the same members are compared
+    once, and large ones in parts of which each two meet in some task."""
     single = materialize(prints.groupBy(F.col(fingerprint).alias("fingerprint")).agg(F.min(key).alias("id")), "fingerprints")
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                        lambda b: F.xxhash64(b, F.substring(F.col("fingerprint"), b * 2 * BAND_ROWS + 1, F.lit(2 * BAND_ROWS))))
-    buckets = single.select("id", F.explode(bands).alias("bucket"))
-    firsts = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("members")).where("members > 1")
-    pairs = buckets.join(firsts, "bucket").where("id > first").select("id", "first").distinct()
-    met = pairs.join(single, "id").join(single.select(F.col("id").alias("first"), F.col("fingerprint").alias("other")), "first")
-    alike = met.where(likeness("fingerprint", "other") >= least).groupBy("fingerprint").agg(F.min("first").alias("first"))
+    least_equal = next(n for n in range(1, MINIMA + 1) if (n / MINIMA - 1 / 256) / (1 - 1 / 256) >= least)
+    edges = np.linspace(0, MINIMA, MINIMA - least_equal + 2).astype(int).tolist()
+    bands = F.array(*[F.xxhash64(F.lit(a), F.substring("fingerprint", 2 * a + 1, 2 * (b - a))) for a, b in zip(edges[:-1], edges[1:])])
+    single = single.withColumn("code", F.xxhash64("fingerprint"))
+    bucket = Window.partitionBy("bucket")  # rows of two numbers
+    sizes = single.where("id is not null").select("code", F.explode(bands).alias("bucket")).select(
+        "code", F.count("*").over(bucket).alias("n"), F.bit_xor("code").over(bucket).alias("one"), F.bit_xor(F.xxhash64("code")).over(bucket).alias("two"))
+    shared = sizes.where("n > 1").select("code", F.xxhash64("n", "one", "two").alias("members"), F.ceil(F.col("n") / BUCKET_PART).alias("parts")).distinct()
+    cells = with_cells(shared.join(single, "code").drop("code"), "members", "parts", "fingerprint")
+    found = cells.repartition("members", "cell").sortWithinPartitions("members", "cell", "id").mapInPandas(
+        _first_alike(least_equal), StructType([StructField("fingerprint", StringType()), StructField("first", single.schema["id"].dataType)]))
+    alike = found.groupBy("fingerprint").agg(F.min("first").alias("first"))
     return single.join(alike, "fingerprint", "left").select("fingerprint", F.coalesce("first", "id").alias("first_alike"))

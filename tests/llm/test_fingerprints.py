@@ -56,6 +56,23 @@ def test_first_alike_against_all_pairs(spark, rows):
         assert found[prints[k]] == min(j for j, other in enumerate(texts) if jaccard(text, other) >= 0.75)
 
 
+def test_first_alike_misses_no_similar_pair(spark, monkeypatch):
+    """Invented fingerprints that differ in up to 23 of 120 places, spread so that few neighbours stay equal."""
+    monkeypatch.setattr(module, "BUCKET_PART", 7)
+    rng, prints = random.Random(4), []
+    for _ in range(12):
+        base = [rng.randrange(256) for _ in range(120)]
+        for n in (0, 23, 23, 24, 12, 20):
+            places = range(rng.randrange(5), 120, 5) if n > 20 else rng.sample(range(120), n)
+            changed = set(list(places)[:n])
+            prints.append(bytes((b + 1 + rng.randrange(255)) % 256 if k in changed else b for k, b in enumerate(base)))
+    rng.shuffle(prints)
+    table = spark.createDataFrame([(k, p.hex()) for k, p in enumerate(prints)], "doc_id long, print string")
+    found = {r.fingerprint: r.first_alike for r in module.first_alike(table, "doc_id", "print").collect()}
+    equal = lambda a, b: sum(x == y for x, y in zip(a, b, strict=True))
+    assert [found[p.hex()] for p in prints] == [min(j for j, other in enumerate(prints) if equal(p, other) >= 97) for p in prints]
+
+
 def test_no_texts(spark):
     table = module.with_fingerprints(spark.createDataFrame([], COLUMNS), ["text"])
     assert module.first_alike(table, "doc_id", "text_fingerprint").collect() == []
