@@ -33,5 +33,5 @@ def test_folders_are_removed_after_an_error(spark):
 
 
 def test_files_of_few_rows(spark):
-    stored = session.materialize(spark.range(10).coalesce(1), "wide-rows", rows_per_file=1)
+    stored = materialize(spark.range(10).coalesce(1), "wide-rows", rows_per_file=1)
     assert len(stored.inputFiles()) == 10 and stored.count() == 10
