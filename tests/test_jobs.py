@@ -147,3 +147,11 @@ def test_manifest_stands_beside_the_files_it_describes(spark):
     data = data_dir("sf0.01")
     listed = [r.name for r in market.write_manifest(spark, data).orderBy("position").collect()]
     assert listed == [c for c in market.export_training_splits(spark, data).columns if c not in ("split", "Date", "Symbol")]
+
+
+def test_features_are_moved_to_their_symbols_once(spark, scratch):
+    """The windows deal the rows by symbol; writing them makes one file for each symbol without moving them again."""
+    imputed = market.impute_group_mean(spark, data_dir("sf0.001"))
+    files.write_features(imputed, f"{scratch}/features", dealt=True)
+    stored = files.read_features(spark, f"{scratch}/features")
+    assert len(stored.inputFiles()) == stored.select("Symbol").distinct().count() and stored.count() == imputed.count()
