@@ -90,10 +90,12 @@ def read_manifest(spark: SparkSession, path: str) -> list[str]:
 def write_splits(df: DataFrame, path: str, features=FEATURES, by: tuple = ()) -> None:
     """Overwrite train, validation and test as headerless, label-first CSV in ascending Date order, one
     folder per split (and per value of `by`); nulls are empty fields. All splits are sorted and written
-    in one pass, in ranges of (Date, Symbol) that can divide a date."""
+    in one pass, in ranges of (Date, Symbol) that can divide a date. The files are gzipped: written out, the
+    digits of a number take more than twice its size."""
     order = (*by, "split", "Date", "Symbol")
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.select(*by, "split", LABEL, *features).write.mode("overwrite").option("header", False).partitionBy(*by, "split").csv(f"{path}/rows")
+    writer = ordered.select(*by, "split", LABEL, *features).write.mode("overwrite").option("header", False)
+    writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").partitionBy(*by, "split").csv(f"{path}/rows")
 
 
 def read_split(spark: SparkSession, path: str, split: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Stored tables: partition replacement, round trips and the written job outputs."""
 
 import datetime as dt
+import glob
+import os
 
 from pyspark.sql import functions as F
 
@@ -39,6 +41,15 @@ def test_price_table_replaces_only_written_symbols(spark, scratch):
     assert got == [("007", 1, 2), ("A", 2, 9), ("NA", 1, 3)]
 
 
+def test_split_files_take_less_room_than_their_digits(spark, scratch):
+    rows = [("train", 1 / (3 + i), dt.date(2020, 1, 1 + i % 9), f"S{i}", None if i % 7 == 0 else 1 / (7 + i)) for i in range(500)]
+    files.write_splits(spark.createDataFrame(rows, "split string, Log_Return double, Date date, Symbol string, a double"), scratch, ["a"])
+    files.write_manifest(spark, scratch, [LABEL, "a"])
+    assert sorted(files.read_split(spark, scratch, "train").collect(), key=str) == sorted(((r[1], r[4]) for r in rows), key=lambda r: f"Row(Log_Return={r[0]!r}, a={r[1]!r})")
+    written = sum(os.path.getsize(p) for p in glob.glob(f"{scratch}/rows/split=train/part-*"))
+    assert 0 < written < 0.7 * sum(len(f"{r[1]!r},{'' if r[4] is None else repr(r[4])}\n") for r in rows)
+
+
 def test_feature_job_writes_every_output(spark, scratch):
     folder = data_dir("sf0.001")
     market.store_prices(spark, folder, f"{scratch}/prices")
