@@ -332,6 +332,26 @@ def test_toxicity_is_learned_from_long_texts(spark):
     assert all((r.score >= toxicity.TOXIC) == bool(r.doc_id % 2) for r in scored)
 
 
+def test_toxicity_is_learned_from_all_labelled_texts(spark):
+    # Made up for the test: a tenth of the toxic texts, those with the largest hashes, have a word of their own.
+    own = "if(xxhash64(doc_id) > 7378697629483820646, 'rareword', 'nastyword')"
+    plain = "concat_ws(' ', transform(sequence(1, 12), k -> concat('w', pmod(xxhash64(doc_id, k), 300))))"
+    table = spark.range(10000).withColumnRenamed("id", "doc_id").selectExpr(
+        "doc_id", "cast(doc_id % 2 as int) as toxic", f"concat_ws(' ', {plain}, if(doc_id % 2 = 1, {own}, null)) as text")
+    model = toxicity.fit_on_labels(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    texts = pd.Series(["w1 w2 w3 rareword w4", "w5 nastyword w6 w7 w8", "w1 w2 w3 w4", "w5 w6 w7 w8"])
+    assert (toxicity._Scorer(model)(texts) >= toxicity.TOXIC).tolist() == [True, True, False, False]
+
+
+def test_toxicity_is_learned_from_any_place_in_a_long_text(spark):
+    # Made up for the test: the telling word stands once, at about a sixteenth of the text.
+    made = [(k, " ".join("nastyword" if k % 2 and j == 750 else f"w{(k * 31 + j * 17) % 300}" for j in range(12000))) for k in range(40)]
+    table = spark.createDataFrame(made, "doc_id long, text string")
+    model = toxicity.fit_on_labels(table, table.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
+    scored = toxicity.with_toxicity(table, model).collect()
+    assert all((r.score >= toxicity.TOXIC) == bool(r.doc_id % 2) for r in scored)
+
+
 def test_language_model_is_a_distribution_and_beats_word_counts(spark, docs, rows):
     rng = random.Random(6)
     texts = [" ".join(f"{lang}{(k * 7 + j * step) % 50}" for j in range(rng.randrange(5, 120)))
