@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from panelspark.operators.numbering import row_positions
 from panelspark.operators.portfolio import equity_curves, leg_returns_from, long_leg, short_leg
 from panelspark.operators.metrics import average_metrics, metrics_table
-from panelspark.session import materialize
+from panelspark.schemas import LABEL
+from panelspark.session import join_small, materialize
 
 
 def pick_key(seed: int, run: str = "Simulation", date: str = "Date", symbol: str = "Symbol") -> Column:
     """Lower-case hex MD5 of 'seed|run|yyyy-mm-dd|symbol'."""
-    return F.md5(F.concat_ws(
-        "|", F.lit(str(seed)), F.col(run).cast("string"), F.date_format(date, "yyyy-MM-dd"), F.col(symbol)
-    ))
+    return _key(seed, F.col(run), F.date_format(date, "yyyy-MM-dd"), F.col(symbol))
+
+
+def _key(seed: int, run: Column, day: Column, symbol: Column) -> Column:
+    return F.md5(F.concat_ws("|", F.lit(str(seed)), run.cast("string"), day, symbol))
 
 
 def with_runs(market: DataFrame, runs: int) -> DataFrame:
@@ -35,6 +38,25 @@ def random_orders(seed: int):
     return [key.asc(), F.col("Symbol").asc()], [key.desc(), F.col("Symbol").desc()]
 
 
+def picks_within_reach(market: DataFrame, group: str, runs: DataFrame, most: int, seed: int) -> DataFrame:
+    """The rows of `market` (with a column `group`, Date, Symbol and the return) that a run of their group can pick:
+    those first or last in the run's order among the stocks of their date, at most `most` on either side.
+
+    `runs`: `group`, `_runs` (number of runs) and `_blocks`. Each date's stocks are dealt into so many blocks, and
+    each block is put in order in memory, one run after the other, so the rows of all runs are never moved or stored.
+    A row that is beyond reach in its block is so in its date; the rows returned still have to be ranked."""
+    parts = int(market.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # each row makes work for every run: small parts stay apart
+    block = F.pmod(F.xxhash64("Symbol"), F.col("_blocks")).alias("_block")
+    dealt = join_small(market, runs, group).select(group, "Date", "Symbol", LABEL, "_runs", block).repartition(parts, group, "Date", "_block")
+    blocks = dealt.groupBy(group, "Date", "_block").agg(
+        F.collect_list(F.struct("Symbol", LABEL)).alias("_rows"), F.max("_runs").alias("_runs"), F.date_format("Date", "yyyy-MM-dd").alias("_day"))
+    each = blocks.withColumn("Simulation", F.explode(F.sequence(F.lit(1), F.col("_runs"))))
+    keyed = F.transform("_rows", lambda row: F.struct(
+        _key(seed, F.col("Simulation"), F.col("_day"), row["Symbol"]).alias("_key"), row["Symbol"].alias("Symbol"), row[LABEL].alias(LABEL)))
+    reached = F.filter(F.sort_array(keyed), lambda _, at: (at < most) | (at >= F.size("_rows") - most))
+    return each.select(group, "Simulation", "Date", F.inline(reached)).drop("_key")
+
+
 def random_ranking(market: DataFrame, runs: int = 5, seed: int = 42) -> DataFrame:
     """1-based rank of every market row within its run and date."""
     expanded = with_runs(market, runs).withColumn("_key", pick_key(seed))

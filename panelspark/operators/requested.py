@@ -1,8 +1,8 @@
 """Backtests with the settings of each training request, all requests in one query.
 
 Random picks depend on the universe, the run and the date, not on the request. They are
-ranked once per universe and shared by its requests, each of which takes as many stocks a leg,
-runs and dates as it asks for."""
+ranked once per universe. Requests with the same universe, stocks per leg and start share the curves
+and metrics of their random runs, and each takes as many runs as it asks for."""
 
 from __future__ import annotations
 
@@ -11,13 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.baseline import random_orders
+from panelspark.operators.baseline import picks_within_reach, random_orders
 from panelspark.operators.metrics import average_metrics, metrics_table
 from panelspark.operators.portfolio import equity_curves, latest_scores, leg_returns_from, long_leg, score_order
-from panelspark.schemas import LABEL
+from panelspark.schemas import STRATEGIES
 from panelspark.session import materialize
 
 REQUEST = ("request_id", "model_id", "backtest_start")
+#: What the random runs of a request depend on.
+SETTING = ("universe", "number_of_stocks", "backtest_start")
+#: Stocks of one date that are put in order together.
+BLOCK = 10_000
+#: Requests that read one copy of their shared curves, and random runs that a task hands out to them, about.
+SHARING, RUNS_PER_TASK = 16, 500
 
 
 def _legs(rows: DataFrame, group: Sequence[str], orders, most: int, settings: DataFrame, on: str,
@@ -54,14 +60,28 @@ def request_backtests(requests: DataFrame, members: DataFrame, returns: DataFram
                  asked.select("request_id", "number_of_stocks"), "request_id", (*REQUEST, "Date"))
     real = materialize(equity_curves(legs, by=REQUEST), "curves")
 
-    per_universe = requests.where("runs > 0").groupBy("universe").agg(F.max("runs").alias("_runs"))
-    rows = market.join(per_universe, "universe").withColumn("Simulation", F.explode(F.sequence(F.lit(1), F.col("_runs"))))
-    settings = requests.where("runs > 0").select("universe", "number_of_stocks").distinct()
+    asked = requests.where("runs > 0").select(*REQUEST, "universe", "number_of_stocks", "runs")
+    per_universe = asked.groupBy("universe").agg(F.max("runs").alias("_runs")).join(
+        members.groupBy("universe").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_blocks")), "universe")
+    rows = materialize(picks_within_reach(market, "universe", per_universe, stocks or 1, seed), "random-picks")
     shared = ("universe", "number_of_stocks", "Simulation", "Date")
-    legs = materialize(_legs(rows.select("universe", "Simulation", "Date", "Symbol", LABEL), ("universe", "Simulation", "Date"),
-                             random_orders(seed), stocks or 1, settings, "universe", shared), "random-legs")
-    own = legs.join(requests.select(*REQUEST, "universe", "number_of_stocks", "runs"), ["universe", "number_of_stocks"]).where(
-        "Simulation <= runs and Date >= backtest_start")
-    simul = materialize(equity_curves(own, by=(*REQUEST, "Simulation")), "random-curves")
-    averaged = average_metrics(metrics_table(simul, by=(*REQUEST, "Simulation")), by=REQUEST)
-    return (real, metrics_table(real, by=REQUEST)), (simul, averaged)
+    legs = materialize(_legs(rows, ("universe", "Simulation", "Date"), random_orders(seed), stocks or 1,
+                             asked.select("universe", "number_of_stocks").distinct(), "universe", shared), "random-legs")
+    settings = asked.groupBy(*SETTING).agg(F.max("runs").alias("runs"), F.ceil(F.count(F.lit(1)) / SHARING).alias("_copies"))
+    own = legs.join(settings.drop("_copies"), ["universe", "number_of_stocks"]).where("Simulation <= runs and Date >= backtest_start")
+    curves = materialize(equity_curves(own, by=(*SETTING, "Simulation")), "random-curves")
+    per_run = asked.join(metrics_table(curves, by=(*SETTING, "Simulation")), list(SETTING)).where("Simulation <= runs")
+    averaged = materialize(average_metrics(per_run, by=REQUEST), "random-metrics")
+    return (real, metrics_table(real, by=REQUEST)), (hand_out(curves, asked, settings), averaged)
+
+
+def hand_out(curves: DataFrame, asked: DataFrame, settings: DataFrame) -> DataFrame:
+    """The shared `curves` once for each request that asks for them. All rows of a model come from one task: a few copies
+    of the curves are moved, each for some of the requests, instead of the rows of every request."""
+    tasks = 1 + (asked.agg(F.sum("runs")).first()[0] or 0) // RUNS_PER_TASK
+    keys = [*SETTING, "_copy"]
+    copies = curves.join(settings.drop("runs"), list(SETTING)).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1))).repartition(tasks, *keys)
+    takers = asked.join(settings.drop("runs"), list(SETTING)).withColumn("_copy", F.pmod(F.xxhash64("model_id"), F.col("_copies")))
+    return copies.drop("_copies").join(takers.drop("_copies").repartition(tasks, *keys), keys).where("Simulation <= runs").select(
+        *REQUEST, "Simulation", "Date", *STRATEGIES)

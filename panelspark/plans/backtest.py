@@ -205,7 +205,7 @@ def requested_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
         accepted_requests(spark, data_dir), listed, realised_returns(spark, data_dir), landed, D.RANDOM_SEED)
     root = work_dir(spark, "requested")
     for prefix, (curves, metrics) in (("real", real), ("simul", simul)):
-        files.write_results(metrics, curves, f"{root}/results", prefix, by=("model_id",))
+        files.write_results(metrics, curves, f"{root}/results", prefix, by=("model_id",), dealt=prefix == "simul")
     both = real[1].withColumn("prefix", F.lit("real")).unionByName(simul[1].withColumn("prefix", F.lit("simul")))
     return both.select("request_id", "model_id", "backtest_start", "prefix", "Metrics", *mt.STRATEGIES)
 

@@ -105,10 +105,15 @@ def read_split(spark: SparkSession, path: str, split: str) -> DataFrame:
     return spark.read.schema(schema).option("header", False).csv(f"{path}/rows").where(F.col("split") == split).drop("split")
 
 
-def write_results(metrics: DataFrame, equity: DataFrame, path: str, prefix: str = "real", by: tuple = ()) -> None:
-    """Write the metrics and equity tables of a backtest under `prefix`; with `by`, one folder per value."""
+def write_results(metrics: DataFrame, equity: DataFrame, path: str, prefix: str = "real", by: tuple = (), dealt: bool = False) -> None:
+    """Write the metrics and equity tables of a backtest under `prefix`; with `by`, one folder per value, its curves
+    gzipped in the order of their dates. Curves that are `dealt` by these columns already aren't moved again."""
     for table, name in ((metrics, "metrics"), (equity, "equity")):
-        writer = (table.repartition(*by) if by else table).write.mode("overwrite").option("header", True)
+        if by and not (dealt and name == "equity"):
+            table = table.repartition(*by)
+        if by and name == "equity":
+            table = table.sortWithinPartitions(*by, "Date")
+        writer = table.write.mode("overwrite").option("header", True).option("compression", "gzip" if by and name == "equity" else "none")
         (writer.partitionBy(*by) if by else writer).csv(f"{path}/{prefix}_{name}")
 
 

@@ -63,6 +63,29 @@ def test_each_request_gets_the_backtest_it_would_get_alone(spark, tables):
     assert curves.where("request_id = 'r1'").select("Simulation").distinct().count() == 3
 
 
+def test_only_rows_that_a_run_can_pick_are_ranked(spark):
+    market = spark.createDataFrame([("all", day(d), f"S{s:02}", s / 100) for d in range(2) for s in range(40)],
+                                   "universe string, Date date, Symbol string, Log_Return double")
+    runs = spark.createDataFrame([("all", 3, 2)], "universe string, _runs int, _blocks long")
+    near = baseline.picks_within_reach(market, "universe", runs, 2, SEED)
+    assert near.count() == 2 * 3 * 2 * 4  # dates, runs, blocks, and two rows from either end
+    legs = lambda rows: {tuple(r) for r in portfolio.leg_returns(rows, 2, ("Simulation", "Date"), baseline.random_orders(SEED)).collect()}
+    assert legs(near) == legs(baseline.with_runs(market, 3))
+
+
+def test_requests_with_equal_settings_share_their_random_runs(spark, tables):
+    _, *rest = tables
+    many = [(f"r{i}", f"m{i + 10}", "all", day(3), 2, True, 1 + i % 3) for i in range(40)]
+    requests = spark.createDataFrame(many, tables[0].schema)
+    _, (curves, averaged) = requested.request_backtests(requests, *rest, SEED)
+    assert averaged.count() == 40 * 3
+    got = curves.groupBy("request_id").agg(F.count("*").alias("rows"), F.countDistinct("Simulation", "Date").alias("points")).collect()
+    assert {(r.request_id, r.rows, r.points) for r in got} == {(f"r{i}", 3 * (1 + i % 3), 3 * (1 + i % 3)) for i in range(40)}
+    tasks = curves.withColumn("task", F.spark_partition_id()).groupBy("model_id").agg(F.countDistinct("task").alias("tasks"))
+    assert tasks.agg(F.max("tasks")).first()[0] == 1
+    assert curves.select("Simulation", "Date", "LongShort").distinct().count() == 3 * 3
+
+
 def test_no_requests_give_no_backtests(tables):
     requests, *rest = tables
     (_, real), (_, simul) = requested.request_backtests(requests.where("false"), *rest, SEED)
