@@ -19,11 +19,9 @@ from panelspark.session import join_small, materialize
 
 def pick_key(seed: int, run: str = "Simulation", date: str = "Date", symbol: str = "Symbol") -> Column:
     """Lower-case hex MD5 of 'seed|run|yyyy-mm-dd|symbol'."""
-    return _key(seed, F.col(run), F.date_format(date, "yyyy-MM-dd"), F.col(symbol))
-
-
-def _key(seed: int, run: Column, day: Column, symbol: Column) -> Column:
-    return F.md5(F.concat_ws("|", F.lit(str(seed)), run.cast("string"), day, symbol))
+    return F.md5(F.concat_ws(
+        "|", F.lit(str(seed)), F.col(run).cast("string"), F.date_format(date, "yyyy-MM-dd"), F.col(symbol)
+    ))
 
 
 def with_runs(market: DataFrame, runs: int) -> DataFrame:
@@ -50,9 +48,11 @@ def picks_within_reach(market: DataFrame, group: str, runs: DataFrame, most: int
     dealt = join_small(market, runs, group).select(group, "Date", "Symbol", LABEL, "_runs", block).repartition(parts, group, "Date", "_block")
     blocks = dealt.groupBy(group, "Date", "_block").agg(
         F.collect_list(F.struct("Symbol", LABEL)).alias("_rows"), F.max("_runs").alias("_runs"), F.date_format("Date", "yyyy-MM-dd").alias("_day"))
-    each = blocks.withColumn("Simulation", F.explode(F.sequence(F.lit(1), F.col("_runs"))))
+    head = lambda run: F.concat(F.lit(f"{seed}|"), run.cast("string"), F.lit("|"), "_day", F.lit("|"))  # of `pick_key`, once for all stocks
+    each = blocks.select(group, "Date", "_rows", F.inline(F.transform(
+        F.sequence(F.lit(1), F.col("_runs")), lambda run: F.struct(run.alias("Simulation"), head(run).alias("_head")))))
     keyed = F.transform("_rows", lambda row: F.struct(
-        _key(seed, F.col("Simulation"), F.col("_day"), row["Symbol"]).alias("_key"), row["Symbol"].alias("Symbol"), row[LABEL].alias(LABEL)))
+        F.md5(F.concat("_head", row["Symbol"])).alias("_key"), row["Symbol"].alias("Symbol"), row[LABEL].alias(LABEL)))
     reached = F.filter(F.sort_array(keyed), lambda _, at: (at < most) | (at >= F.size("_rows") - most))
     return each.select(group, "Simulation", "Date", F.inline(reached)).drop("_key")
 

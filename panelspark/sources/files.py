@@ -113,7 +113,8 @@ def write_results(metrics: DataFrame, equity: DataFrame, path: str, prefix: str
             table = table.repartition(*by)
         if by and name == "equity":
             table = table.sortWithinPartitions(*by, "Date")
-        writer = table.write.mode("overwrite").option("header", True).option("compression", "gzip" if by and name == "equity" else "none")
+        writer = table.write.mode("overwrite").option("header", True).option("zlib.compress.level", "BEST_SPEED")
+        writer = writer.option("compression", "gzip" if by and name == "equity" else "none")
         (writer.partitionBy(*by) if by else writer).csv(f"{path}/{prefix}_{name}")
 
 
